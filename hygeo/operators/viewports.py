@@ -22,18 +22,18 @@ TILE_DEGREES = 0.25
 def parse_viewports(viewports: DataFrame) -> DataFrame:
     """viewport_id, name, radius_m, valid, shape, n_points."""
     parsed = parse_polygon_wkt(F.col("wkt"))
-    return viewports.select("viewport_id", "name", "radius_m", parsed["valid"].alias("valid"),
-                            parsed["shape"].alias("shape"), parsed["n_points"].alias("n_points"))
+    # Parsing inside a generator keeps the optimizer from copying the parse into every
+    # expression that reads its result.
+    return viewports.select("viewport_id", "name", "radius_m", F.inline(F.array(parsed)))
 
 
 def valid_viewports(viewports: DataFrame) -> DataFrame:
     """Valid viewports with their envelope and area."""
     p = parse_viewports(viewports).filter("valid")
-    env = envelope(F.col("shape"))
-    return p.select("viewport_id", "name", "radius_m", "shape",
-                    env["xmin"].alias("xmin"), env["xmax"].alias("xmax"),
-                    env["ymin"].alias("ymin"), env["ymax"].alias("ymax"),
-                    geodesic_area_km2(F.col("shape")).alias("area_km2"))
+    measures = F.struct(envelope(F.col("shape")).alias("env"), geodesic_area_km2(F.col("shape")).alias("area_km2"))
+    p = p.select("viewport_id", "name", "radius_m", "shape", F.inline(F.array(measures)))
+    return p.select("viewport_id", "name", "radius_m", "shape", "env.xmin", "env.xmax", "env.ymin", "env.ymax",
+                    "area_km2")
 
 
 @dataclass
