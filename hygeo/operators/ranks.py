@@ -53,3 +53,28 @@ def quantile_bins(df: DataFrame, order: list[Column], tiles: int = 5, name: str
     """``ntile(tiles)`` over the whole table in ``order``, computed in a distributed way."""
     ranked, n = global_row_number(df, order, "_rn")
     return ranked.withColumn(name, equal_count_bin(F.col("_rn"), n, tiles)).drop("_rn")
+
+
+def grouped_row_number(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn",
+                       size_name: str | None = None) -> DataFrame:
+    """1-based position of each row inside its ``keys`` group in ``order``; optionally also the
+    group's size. Groups may be of any size: ranks come from one global range-partitioned
+    order, minus each group's first position."""
+    if not keys:
+        out, n = global_row_number(df, order, name)
+        return out.withColumn(size_name, F.lit(n).cast("long")) if size_name else out
+    ranked, _ = global_row_number(df, [*[F.col(k).asc() for k in keys], *order], "_g")
+    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    out = ranked.join(firsts, keys).withColumn(name, F.col("_g") - F.col("_first") + 1)
+    if size_name:
+        out = out.withColumnRenamed("_size", size_name)
+    return out.drop("_g", "_first", "_size")
+
+
+def equal_count_bin_col(rn: Column, n: Column, tiles: int = 5) -> Column:
+    """``equal_count_bin`` with a per-row group size."""
+    q = F.floor(n / tiles)
+    rem = n - q * tiles
+    big = rem * (q + 1)
+    return F.when(q == 0, rn).when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1) \
+        .otherwise(F.floor((rn - big - 1) / F.greatest(q, F.lit(1))) + rem + 1).cast("int")
