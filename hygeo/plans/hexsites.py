@@ -85,15 +85,18 @@ def exact_cells(establishments: DataFrame, viewports: DataFrame, name: str, radi
     return hexgrid.assign_cells(pts, params)
 
 
-def cell_features(cells: DataFrame, min_points: int = 6) -> DataFrame:
+def cell_features(cells: DataFrame, min_points: int = 6, extra_aggs: list | None = None) -> DataFrame:
     """Per busy cell: the seven counts as truncated densities per km2, the one-decimal mean
-    bar rating, the point count, and the cell centre."""
+    bar rating, the point count, and the cell centre (plus any ``extra_aggs``)."""
     keys = ["viewport_id", "cell_id", "cx", "cy", "s", "radius_m"]
-    g = cells.groupBy(*keys).agg(*category_aggs(), F.count(F.lit(1)).cast("int").alias("cnt"))
+    extra = list(extra_aggs or [])
+    g = cells.groupBy(*keys).agg(*category_aggs(), F.count(F.lit(1)).cast("int").alias("cnt"), *extra)
     g = g.filter(F.col("cnt") >= min_points)
     area = hexgrid.nominal_area_km2(F.col("radius_m"))
     dens = [F.floor(F.col(f) / area).cast("int").alias(f) for f in COUNT_FEATURES]
-    return g.select(*keys, *dens, bar_mean_one_decimal().alias("avg_bar"), "cnt")
+    names = [c for c in g.columns if c not in keys and c not in COUNT_FEATURES
+             and c not in ("cnt", "_bar_sum", "_bar_n")]
+    return g.select(*keys, *dens, bar_mean_one_decimal().alias("avg_bar"), "cnt", *names)
 
 
 def score_cells(features: DataFrame, rules: list[dict]) -> DataFrame:
