@@ -70,7 +70,10 @@ def parsed_files(feed_files: DataFrame) -> DataFrame:
     ``reason`` is null for a usable file, else the first of 'http_status', 'no_body',
     'malformed'. ``records`` is the array of raw record structs of a usable file.
     """
-    files = distinct_files(feed_files)
+    return _parse(distinct_files(feed_files))
+
+
+def _parse(files: DataFrame) -> DataFrame:
     doc = F.from_xml(F.col("xml"), DOCUMENT_SCHEMA, XML_OPTIONS)
     ok_status = F.col("http_status") == 200
     has_body = F.col("xml").isNotNull()
@@ -86,6 +89,12 @@ def parsed_files(feed_files: DataFrame) -> DataFrame:
                          reason.alias("reason"), F.when(reason.isNull(), records).alias("records"))
 
 
+def parsed_files_stream(feed_files: DataFrame) -> DataFrame:
+    """``parsed_files`` for a stream: no de-duplication here (the stream de-duplicates by
+    file_id in its state)."""
+    return _parse(feed_files)
+
+
 def usable_files(feed_files: DataFrame) -> DataFrame:
     """Usable files with their record count: file_id, url, fetched_at, landed_at, n_records, records."""
     p = parsed_files(feed_files).filter(F.col("reason").isNull())
