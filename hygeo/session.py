@@ -64,3 +64,29 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, applyInPandas).
+
+    The package folder is zipped once on the driver and added with ``addPyFile``; Spark then
+    distributes it to every executor, as ``--py-files`` would.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="hygeo-pkg-"), "hygeo.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("hygeo", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
