@@ -12,11 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hygeo.functions.geometry import envelope, geodesic_area_km2, parse_polygon_wkt, strictly_inside
+from hygeo.functions.geometry import (envelope, geodesic_area_km2, parse_polygon_wkt, strictly_inside,
+                                     strictly_inside_rings)
 from hygeo.session import broadcast_if_small
 
 # Side of the square tiles, in degrees, that index viewport envelopes for the point join.
 TILE_DEGREES = 0.25
+# Up to this many viewports (and polygon points in total) the polygon test is compiled into one
+# generated expression; beyond it, a higher-order function walks each polygon's edges.
+MAX_COMPILED_VIEWPORTS = 64
+MAX_COMPILED_POINTS = 4096
 
 
 def parse_viewports(viewports: DataFrame) -> DataFrame:
@@ -96,5 +101,17 @@ def points_in_viewports(points: DataFrame, viewports: DataFrame) -> DataFrame:
                                             "xmin", "xmax", "ymin", "ymax")
     pts = points.filter(F.col("pt").isNotNull()).withColumn("_px", F.col("pt.x")).withColumn("_py", F.col("pt.y"))
     hits = join_points_to_boxes(pts, vps, "_px", "_py")
-    hits = hits.filter(strictly_inside(F.col("_px"), F.col("_py"), F.col("shape")))
+    small = vps.select("viewport_id", "shape").limit(MAX_COMPILED_VIEWPORTS + 1).collect()
+    n_pts = sum(len(ring) for r in small for ring in r["shape"])
+    if len(small) <= MAX_COMPILED_VIEWPORTS and n_pts <= MAX_COMPILED_POINTS:
+        test = None
+        for r in small:
+            rings = [[(p["x"], p["y"]) for p in ring] for ring in r["shape"]]
+            cond = strictly_inside_rings(F.col("_px"), F.col("_py"), rings)
+            test = F.when(F.col("viewport_id") == r["viewport_id"], cond) if test is None \
+                else test.when(F.col("viewport_id") == r["viewport_id"], cond)
+        inside = test.otherwise(F.lit(False)) if test is not None else F.lit(False)
+    else:
+        inside = strictly_inside(F.col("_px"), F.col("_py"), F.col("shape"))
+    hits = hits.filter(inside)
     return hits.drop("_px", "_py", "shape", "xmin", "xmax", "ymin", "ymax")

@@ -115,3 +115,27 @@ def test_ranks_and_bins(spark):
     gr = grouped_row_number(big, ["g"], [F.col("id")], "rn", "n").collect()
     for r in gr:
         assert r.rn == r.id // 3 + 1 and r.n == (334 if r.g == 0 else 333)
+
+
+def test_compiled_polygon_test_equals_array_walk(spark, data_root, monkeypatch):
+    from hygeo.operators import viewports as vmod
+    from hygeo.plans.viewport_jobs import viewport_filter
+    base = f"{data_root}/odd"
+    est, vps = tables.establishments(spark, base), tables.viewports(spark, base)
+    compiled = {(r.viewport_id, r.id) for r in viewport_filter(vps, est).collect()}
+    monkeypatch.setattr(vmod, "MAX_COMPILED_VIEWPORTS", 0)
+    walked = {(r.viewport_id, r.id) for r in viewport_filter(vps, est).collect()}
+    assert compiled == walked and len(compiled) > 0
+    # Brute force for the ring viewport: inside the shell, outside the hole, never on an edge.
+    names = {r.viewport_id: r.name for r in vps.collect()}
+    ring_id = [k for k, v in names.items() if v == "metro_ring"][0]
+    pdf = est.toPandas()
+    pdf = pdf[pdf.pt.notna()]
+    want = set()
+    for r in pdf.itertuples():
+        x, y = r.pt["x"], r.pt["y"]
+        in_shell = -0.35 < x < 0.15 and 51.35 < y < 51.65
+        in_hole = -0.2 <= x <= -0.05 and 51.45 <= y <= 51.55
+        if in_shell and not in_hole:
+            want.add(r.id)
+    assert {i for v, i in compiled if v == ring_id} == want
