@@ -47,8 +47,10 @@ def _pt_anchors(establishments: DataFrame, prefix: str) -> DataFrame:
 
 
 def _pt_others(establishments: DataFrame) -> DataFrame:
-    o = _others(establishments, True)
-    return o.withColumn("b_lon", F.col("b_pt.x")).withColumn("b_lat", F.col("b_pt.y"))
+    """Every located business, positioned by its point (the coordinate columns play no part)."""
+    o = establishments.filter(F.col("pt").isNotNull())
+    return o.select(F.col("id").alias("b_id"), F.col("pt.x").alias("b_lon"), F.col("pt.y").alias("b_lat"),
+                    F.col("pt").alias("b_pt"), "business_type", "rating_value")
 
 
 def distance_join_pairs(establishments: DataFrame, radius_m: float = 500.0, prefix: str = "pret ") -> DataFrame:
@@ -143,3 +145,29 @@ def catchment_profile_haversine_job(spark: SparkSession, base_dir: str) -> DataF
 
 def catchment_profile_by_viewport_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return catchment_profile_by_viewport(tables.establishments(spark, base_dir), tables.viewports(spark, base_dir))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests to check the joins above.
+BAND_JOIN_PAIRS_SQL = """
+WITH a AS (SELECT id, longitude, latitude FROM establishments
+           WHERE pt IS NOT NULL AND business_name ILIKE 'pret %'),
+     b AS (SELECT id, longitude, latitude FROM establishments
+           WHERE longitude IS NOT NULL AND latitude IS NOT NULL)
+SELECT a.id AS anchor_id, b.id AS other_id
+FROM a JOIN b ON b.id <> a.id
+  AND b.latitude BETWEEN a.latitude - 0.005 AND a.latitude + 0.005
+  AND b.longitude BETWEEN a.longitude - 0.005 AND a.longitude + 0.005
+"""
+
+DISTANCE_JOIN_PAIRS_SQL = """
+WITH a AS (SELECT id, pt.x AS x, pt.y AS y FROM establishments
+           WHERE pt IS NOT NULL AND business_name ILIKE 'pret %'),
+     b AS (SELECT id, pt.x AS x, pt.y AS y FROM establishments WHERE pt IS NOT NULL),
+     d AS (SELECT a.id AS anchor_id, b.id AS other_id,
+                  2 * 6371008.8 * asin(sqrt(
+                      sin((radians(b.y) - radians(a.y)) / 2) * sin((radians(b.y) - radians(a.y)) / 2)
+                    + cos(radians(a.y)) * cos(radians(b.y))
+                      * sin((radians(b.x) - radians(a.x)) / 2) * sin((radians(b.x) - radians(a.x)) / 2))) AS distance_m
+           FROM a JOIN b ON b.id <> a.id AND abs(b.y - a.y) < 0.01)
+SELECT anchor_id, other_id, distance_m FROM d WHERE distance_m <= 500
+"""

@@ -137,3 +137,22 @@ def site_model_evaluate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_model_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_model_fit(tables.establishments(spark, base_dir), tables.viewports(spark, base_dir),
                           tables.score_models(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the rule checks.
+SCORE_MODEL_CHECK_SQL = """
+WITH g AS (
+  SELECT model, feature,
+         count(*) FILTER (WHERE op IS NULL OR op NOT IN ('is_null', 'lt', 'le', 'gt', 'ge', 'else')) AS bad_op,
+         count(*) FILTER (WHERE op IN ('lt', 'le', 'gt', 'ge') AND threshold IS NULL) AS no_thr,
+         count(*) AS n, count(DISTINCT ord) AS n_ord, min(ord) AS min_ord, max(ord) AS max_ord,
+         arg_max(op, ord) AS last_op
+  FROM score_models GROUP BY model, feature)
+SELECT model, feature, 'unknown_feature' AS problem FROM g
+ WHERE feature NOT IN ('nb_retail_big', 'nb_retail_small', 'nb_bar', 'nb_sandwich', 'nb_restaurant',
+                       'nb_lt_3', 'nb_restaurant_5', 'avg_bar')
+UNION ALL SELECT model, feature, 'unknown_op' FROM g WHERE bad_op > 0
+UNION ALL SELECT model, feature, 'missing_threshold' FROM g WHERE no_thr > 0
+UNION ALL SELECT model, feature, 'ord_gap' FROM g WHERE NOT (n = n_ord AND min_ord = 1 AND max_ord = n)
+UNION ALL SELECT model, feature, 'no_else' FROM g WHERE last_op IS DISTINCT FROM 'else'
+"""

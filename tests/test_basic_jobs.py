@@ -1,6 +1,6 @@
 import pytest
 
-from hygeo.plans import profiles, search, viewport_jobs
+from hygeo.plans import catchment, models, profiles, search, viewport_jobs
 from hygeo.sources import tables
 from tests.helpers import assert_same_rows, duck
 
@@ -13,6 +13,9 @@ SQL_CASES = [
     (profiles.source_category_counts_job, profiles.SOURCE_CATEGORY_COUNTS_SQL),
     (profiles.source_size_quintile_job, profiles.SOURCE_SIZE_QUINTILE_SQL),
     (profiles.business_type_variants_job, profiles.BUSINESS_TYPE_VARIANTS_SQL),
+    (catchment.band_join_pairs_job, catchment.BAND_JOIN_PAIRS_SQL),
+    (catchment.distance_join_pairs_job, catchment.DISTANCE_JOIN_PAIRS_SQL),
+    (models.score_model_check_job, models.SCORE_MODEL_CHECK_SQL),
 ]
 
 
