@@ -121,6 +121,19 @@ def catchment_profile_by_viewport(establishments: DataFrame, viewports: DataFram
                     shape.alias("shape"))
 
 
+def catchment_pairs(establishments: DataFrame, viewports: DataFrame, prefix: str = "pret ",
+                    half_width: float = 0.005) -> DataFrame:
+    """Every (viewport, chain store inside it, box neighbour) with the store's Mercator point and
+    the flat-plane distance, the input of the SQL catchment function."""
+    a = chain_anchors(establishments, prefix).withColumn("pt", F.col("a_pt"))
+    in_view = points_in_viewports(a, viewports).drop("pt", "radius_m")
+    pairs = band_join(in_view, _others(establishments, True), half_width)
+    return pairs.select("viewport_id", F.col("a_id").alias("id"),
+                        mercator_x(F.col("a_pt.x")).alias("mx"), mercator_y(F.col("a_pt.y")).alias("my"),
+                        planar_distance_m(F.col("a_lon"), F.col("a_lat"), F.col("b_lon"), F.col("b_lat")).alias("distance_m"),
+                        "business_type", "rating_value")
+
+
 # Jobs over one data folder.
 
 def band_join_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:

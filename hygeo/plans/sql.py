@@ -30,10 +30,30 @@ RETURNS TABLE (id BIGINT, nb_retail_big INT, nb_retail_small INT, nb_bar INT, nb
                nb_restaurant INT, nb_lt_3 INT, nb_restaurant_5 INT, avg_rating_bar DOUBLE, total_cnt INT,
                shape ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>)
 RETURN
-  SELECT p.id, p.nb_retail_big, p.nb_retail_small, p.nb_bar, p.nb_sandwich, p.nb_restaurant, p.nb_lt_3,
-         p.nb_restaurant_5, p.avg_rating_bar, p.total_cnt, p.shape
-  FROM hygeo_catchment_profiles p
-  WHERE p.viewport_name = viewport AND p.radius_m = radius
+  SELECT g.id, g.nb_retail_big, g.nb_retail_small, g.nb_bar, g.nb_sandwich, g.nb_restaurant, g.nb_lt_3,
+         g.nb_restaurant_5,
+         CASE WHEN g.bar_n > 0 THEN ((10 * g.bar_sum) div g.bar_n) / 10.0 END AS avg_rating_bar,
+         g.total_cnt,
+         array(transform(sequence(0, 32), k -> named_struct(
+           'x', degrees((g.mx + radius * cos(radians(0.0 + (k % 32) * 11.25))) / 6378137.0),
+           'y', degrees(2 * atan(exp((g.my + radius * sin(radians(0.0 + (k % 32) * 11.25))) / 6378137.0))
+                        - 1.5707963267948966)))) AS shape
+  FROM (
+    SELECT p.id, first(p.mx) AS mx, first(p.my) AS my,
+      CAST(count_if(p.business_type = 'Retailers - supermarkets/hypermarkets') AS INT) AS nb_retail_big,
+      CAST(count_if(p.business_type = 'Retailers - other') AS INT) AS nb_retail_small,
+      CAST(count_if(p.business_type = 'Pub/bar/nightclub') AS INT) AS nb_bar,
+      CAST(count_if(p.business_type = 'Takeaway/sandwich shop') AS INT) AS nb_sandwich,
+      CAST(count_if(p.business_type = 'Restaurant/Cafe/Canteen') AS INT) AS nb_restaurant,
+      CAST(count_if(coalesce(p.rating_value <= 3, false)) AS INT) AS nb_lt_3,
+      CAST(count_if(p.business_type = 'Restaurant/Cafe/Canteen' AND coalesce(p.rating_value = 5, false)) AS INT)
+        AS nb_restaurant_5,
+      sum(CASE WHEN p.business_type = 'Pub/bar/nightclub' THEN CAST(p.rating_value AS BIGINT) END) AS bar_sum,
+      count(CASE WHEN p.business_type = 'Pub/bar/nightclub' THEN p.rating_value END) AS bar_n,
+      CAST(count(*) AS INT) AS total_cnt
+    FROM hygeo_catchment_pairs p
+    WHERE p.viewport_name = viewport AND p.distance_m <= radius
+    GROUP BY p.id) g
 """
 
 HEX_FUNCTION = r"""
@@ -52,13 +72,13 @@ RETURN
 def register(spark: SparkSession, base_dir: str, viewport: str = "metro") -> None:
     """Create the views and SQL table functions for one data folder.
 
-    ``catchment_profile`` and ``hex_site_scores`` read views holding every stored viewport's
-    results (computed by the one-job-for-all-viewports plans), so a call filters by the
-    viewport name and radius.
+    ``catchment_profile`` aggregates a view of every chain store's box neighbours in every
+    stored viewport, so any radius up to the box works. ``hex_site_scores`` reads the scored
+    cells of every stored viewport at its stored radius.
     """
     from pyspark.sql import functions as F
 
-    from hygeo.plans.catchment import catchment_profile_by_viewport
+    from hygeo.plans.catchment import catchment_pairs
     from hygeo.plans.hexsites import hex_site_scores_by_viewport
 
     est, vps = tables.establishments(spark, base_dir), tables.viewports(spark, base_dir)
@@ -66,8 +86,8 @@ def register(spark: SparkSession, base_dir: str, viewport: str = "metro") -> Non
     vps.createOrReplaceTempView("viewports")
     tables.score_models(spark, base_dir).createOrReplaceTempView("score_models")
     names = vps.select("viewport_id", F.col("name").alias("viewport_name"), "radius_m")
-    catchment_profile_by_viewport(est, vps).join(names, "viewport_id") \
-        .createOrReplaceTempView("hygeo_catchment_profiles")
+    catchment_pairs(est, vps).join(names.drop("radius_m"), "viewport_id") \
+        .createOrReplaceTempView("hygeo_catchment_pairs")
     hex_site_scores_by_viewport(est, vps, tables.score_models(spark, base_dir)).join(names, "viewport_id") \
         .createOrReplaceTempView("hygeo_hex_site_scores")
     low_rating_clusters(est, vps, viewport).createOrReplaceTempView("low_rating_clusters")
