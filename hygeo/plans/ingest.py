@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hygeo.functions.text import is_bad_decimal, is_bad_int
 from hygeo.plans.search import point_backfill
 from hygeo.schema import ESTABLISHMENT_COLUMNS, MAX_NAME_CHARS, MAX_TYPE_CHARS
+from hygeo.session import checkpoint
 from hygeo.sources import feeds, portal, tables
-from pyspark.sql import types as T
 
 
 def validate_records(flat: DataFrame) -> DataFrame:
@@ -36,18 +37,25 @@ def rejected_records(flat: DataFrame) -> DataFrame:
     return validate_records(flat).filter(F.col("reason").isNotNull()).select("file_id", "pos", "id", "reason")
 
 
-def chosen_files(feed_files: DataFrame, pages: DataFrame | None) -> DataFrame:
+def parsed_usable(feed_files: DataFrame) -> DataFrame:
+    """Usable files parsed once and checkpointed: the refresh reads them several times (to pick
+    each source's file, to load it, and when sampling for the sorted write)."""
+    return checkpoint(feeds.usable_files(feed_files))
+
+
+def chosen_files(feed_files: DataFrame, pages: DataFrame | None, usable: DataFrame | None = None) -> DataFrame:
     """The file each refreshed source loads: its latest usable fetch, restricted to the sources
     listed on the portal when ``pages`` is given."""
-    latest = feeds.latest_fetch(feeds.usable_files(feed_files))
+    latest = feeds.latest_fetch(usable if usable is not None else feeds.usable_files(feed_files))
     if pages is not None:
         latest = latest.join(portal.listed_sources(pages), "url", "left_semi")
     return latest
 
 
-def incoming_records(feed_files: DataFrame, chosen: DataFrame) -> DataFrame:
+def incoming_records(feed_files: DataFrame, chosen: DataFrame, usable: DataFrame | None = None) -> DataFrame:
     """Validated flattened records of the chosen files (``reason`` null when valid)."""
-    files = feeds.usable_files(feed_files).join(chosen.select("file_id"), "file_id", "left_semi")
+    files = usable if usable is not None else feeds.usable_files(feed_files)
+    files = files.join(chosen.select("file_id"), "file_id", "left_semi")
     return validate_records(feeds.flatten_records(feeds.scan_records(files)))
 
 
@@ -74,16 +82,18 @@ def merge_sources(current: DataFrame, chosen: DataFrame, incoming: DataFrame) ->
 def refresh(current: DataFrame, feed_files: DataFrame, pages: DataFrame | None,
             derive_points: bool) -> DataFrame:
     """The table after replacing every refreshed source."""
-    chosen = chosen_files(feed_files, pages)
-    kept, won = merge_sources(current, chosen, incoming_records(feed_files, chosen))
+    usable = parsed_usable(feed_files)
+    chosen = chosen_files(feed_files, pages, usable)
+    kept, won = merge_sources(current, chosen, incoming_records(feed_files, chosen, usable))
     out = kept.unionByName(won)
     return point_backfill(out) if derive_points else out
 
 
 def load_report(current: DataFrame, feed_files: DataFrame, pages: DataFrame) -> DataFrame:
     """Per refreshed source: the file loaded, its record count, rows loaded and rejected."""
-    chosen = chosen_files(feed_files, pages)
-    _, won = merge_sources(current, chosen, incoming_records(feed_files, chosen))
+    usable = parsed_usable(feed_files)
+    chosen = chosen_files(feed_files, pages, usable)
+    _, won = merge_sources(current, chosen, incoming_records(feed_files, chosen, usable))
     loaded = won.groupBy("url").agg(F.count(F.lit(1)).alias("loaded"))
     out = chosen.join(loaded, "url", "left").withColumn("loaded", F.coalesce("loaded", F.lit(0)).cast("long"))
     return out.select("url", "file_id", "fetched_at", F.col("n_records").alias("records"), "loaded",
@@ -133,8 +143,9 @@ def approx_source_distinct_ids(feed_files: DataFrame, rsd: float = 0.01) -> Data
 
 def cross_source_id_conflicts(pages: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Ids that the files a refresh would load place under two or more urls."""
-    chosen = chosen_files(feed_files, pages)
-    files = feeds.usable_files(feed_files).join(chosen.select("file_id"), "file_id", "left_semi")
+    usable = parsed_usable(feed_files)
+    chosen = chosen_files(feed_files, pages, usable)
+    files = usable.join(chosen.select("file_id"), "file_id", "left_semi")
     flat = feeds.flatten_records(feeds.scan_records(files)).filter(F.col("id").isNotNull())
     per_id = flat.groupBy("id").agg(F.array_sort(F.collect_set("url")).alias("urls"))
     return per_id.filter(F.size("urls") >= 2).select("id", F.size("urls").alias("n_urls"), "urls")
