@@ -51,12 +51,20 @@ def _centre(r: Column, c: Column):
     return cx, cy
 
 
-def assign_cells(points: DataFrame, params: DataFrame) -> DataFrame:
+def assign_cells(points: DataFrame, params: DataFrame | dict) -> DataFrame:
     """Add r, c, cell_id, cx, cy (cell centre) to points carrying viewport_id, mx, my.
 
+    ``params`` is either one row per viewport (joined on viewport_id, broadcast after a size
+    check) or, for a single grid, a dict of its values, applied as literals without a join.
     Ties go to the even row, then to the larger column.
     """
-    j = points.join(broadcast_if_small(params), "viewport_id")
+    if isinstance(params, dict):
+        j = points
+        for k, v in params.items():
+            if k != "viewport_id":
+                j = j.withColumn(k, F.lit(v))
+    else:
+        j = points.join(broadcast_if_small(params), "viewport_id")
     r0 = F.floor((F.col("my") - F.col("y0")) / (1.5 * F.col("s")))
     j = j.withColumn("_r0", r0)
     cands = []

@@ -78,3 +78,41 @@ def score_expression(rules: list[dict], feature_col=lambda f: F.col(f)) -> Colum
 def site_band(raw_score: Column) -> Column:
     """trunc(min(raw + 0.2, 0.92) * 10) as a double: 3 .. 9 for scores above 0.1."""
     return F.floor(F.least(raw_score + 0.2, F.lit(0.92)) * 10).cast("double")
+
+
+def _sql_num(v: float) -> str:
+    return f"{float(v)!r}D"
+
+
+def score_sql(rules: list[dict], feature_sql=lambda f: f) -> str:
+    """``score_expression`` as Spark SQL text, with the same operations and double literals."""
+    by_feature: dict[str, list[dict]] = {}
+    for r in rules:
+        by_feature.setdefault(r["feature"], []).append(r)
+    order = sorted(by_feature, key=lambda f: min(r["rule_id"] for r in by_feature[f]))
+    total = "0.0D"
+    for f in order:
+        if f not in FEATURES:
+            raise ValueError(f"unknown feature {f!r}")
+        x = feature_sql(f)
+        branches = []
+        for r in sorted(by_feature[f], key=lambda r: r["ord"]):
+            op, thr = r["op"], r["threshold"]
+            slope, icpt = float(r["slope"] or 0.0), float(r["intercept"] or 0.0)
+            if op == "is_null":
+                cond = f"{x} IS NULL"
+            elif op == "else":
+                cond = "true"
+            elif op in ("lt", "le", "gt", "ge"):
+                if thr is None:
+                    raise ValueError(f"rule {r['rule_id']} has no threshold")
+                sym = {"lt": "<", "le": "<=", "gt": ">", "ge": ">="}[op]
+                cond = f"({x} IS NOT NULL AND {x} {sym} {_sql_num(thr)})"
+            else:
+                raise ValueError(f"rule {r['rule_id']} has unknown op {op!r}")
+            value = _sql_num(icpt) if slope == 0.0 else \
+                f"CASE WHEN {x} IS NULL THEN {_sql_num(icpt)} ELSE {_sql_num(slope)} * {x} + {_sql_num(icpt)} END"
+            branches.append(f"WHEN {cond} THEN {value}")
+        term = f"coalesce(CASE {' '.join(branches)} ELSE 0.0D END, 0.0D)" if branches else "0.0D"
+        total = f"({total} + {term})"
+    return total

@@ -70,9 +70,19 @@ def snapped_cells(establishments: DataFrame, viewports: DataFrame, name: str | N
     """Points with their hexagon (viewport_id, id, r, c, cell_id, cx, cy, s, radius_m, ...)."""
     pts, cells = snapped_grid_points(establishments, viewports, name, radius)
     params = hexgrid.snapped_params(pts, cells).join(cells.select("viewport_id", "radius_m"), "viewport_id")
+    if name is not None:
+        return _assign_single(pts, params)
     return hexgrid.assign_cells(pts, params)
 
 
+def _assign_single(pts: DataFrame, params: DataFrame) -> DataFrame:
+    """One grid: its parameters are read once (a one-row aggregate) and applied as literals."""
+    row = params.first()
+    if row is None:
+        return hexgrid.assign_cells(pts.limit(0), params)
+    return hexgrid.assign_cells(pts, row.asDict())
+
+
 def exact_cells(establishments: DataFrame, viewports: DataFrame, name: str, radius: int) -> DataFrame:
     """Points inside the viewport's own envelope, on a grid of circumradius ``radius``."""
     vp = lookup_viewport(viewports, name)
@@ -82,7 +92,7 @@ def exact_cells(establishments: DataFrame, viewports: DataFrame, name: str, radi
     pts = _project(pts.withColumn("viewport_id", F.lit(vp.viewport_id).cast("long")))
     radii = pts.sparkSession.createDataFrame([(vp.viewport_id, int(radius))], "viewport_id long, radius_m int")
     params = hexgrid.exact_params(pts, radii).join(F.broadcast(radii), "viewport_id")
-    return hexgrid.assign_cells(pts, params)
+    return _assign_single(pts, params)
 
 
 def cell_features(cells: DataFrame, min_points: int = 6, extra_aggs: list | None = None) -> DataFrame:
@@ -133,6 +143,19 @@ def hex_site_scores_by_viewport(establishments: DataFrame, viewports: DataFrame,
     return site_scores(scored).select("viewport_id", *SCORE_COLUMNS)
 
 
+def hex_points(establishments: DataFrame, viewports: DataFrame) -> DataFrame:
+    """Projected points in the snapped box of every valid viewport, with the great-circle height
+    of the box (the SQL hexagon function sizes its grid from it and the requested radius)."""
+    v = valid_viewports(viewports).select("viewport_id", "name", "xmin", "xmax", "ymin", "ymax")
+    v = v.withColumn("corner_x", F.floor("xmin").cast("double")).withColumn("corner_y", F.floor("ymin").cast("double"))
+    v = v.withColumn("dy", haversine_m(F.col("corner_x"), F.col("corner_y"), F.col("corner_x"), F.col("ymax")))
+    boxes = v.select("viewport_id", F.col("name").alias("viewport_name"), "dy", F.col("corner_x").alias("xmin"),
+                     "xmax", F.col("corner_y").alias("ymin"), "ymax")
+    est = establishments.select(*POINT_COLUMNS).filter(F.col("pt").isNotNull())
+    pts = _project(join_points_to_boxes(est, boxes))
+    return pts.select("viewport_name", "dy", "mx", "my", "business_type", "rating_value")
+
+
 # Jobs over one data folder.
 
 def _inputs(spark, base_dir):
