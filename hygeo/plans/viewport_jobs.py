@@ -97,3 +97,113 @@ def viewport_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def viewport_grid_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return viewport_grid_size(tables.viewports(spark, base_dir))
+
+
+# Reference SQL (DuckDB) over the stored tables, used by the tests to check the jobs above.
+def _duck_pattern() -> str:
+    from hygeo.functions.geometry import POLYGON_WKT_PATTERN
+    return POLYGON_WKT_PATTERN.replace("'", "''")
+
+
+_TRIM = "regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
+_POINT = ("struct_pack(x := CAST(string_split_regex(" + _TRIM.format(v="p") + ", '\\s+')[1] AS DOUBLE), "
+          "y := CAST(string_split_regex(" + _TRIM.format(v="p") + ", '\\s+')[2] AS DOUBLE))")
+
+VIEWPORTS_PARSED_CTE = f"""
+raw AS (
+  SELECT viewport_id, name, radius_m,
+         coalesce(regexp_full_match(wkt, '{_duck_pattern()}'), false) AS syntax_ok,
+         list_transform(regexp_extract_all(wkt, '\\(([^()]*)\\)', 1),
+           lambda r: list_transform(string_split_regex({_TRIM.format(v="r")}, '\\s*,\\s*'),
+                                    lambda p: {_POINT})) AS rings
+  FROM viewports),
+parsed AS (
+  SELECT viewport_id, name, radius_m,
+         syntax_ok AND coalesce(list_bool_and(list_transform(rings, lambda r: len(r) >= 4 AND r[1] = r[len(r)])), false)
+           AS valid, rings
+  FROM raw),
+vp AS (
+  SELECT viewport_id, name, radius_m, rings AS shape,
+         list_min(list_transform(flatten(rings), lambda p: p.x)) AS xmin,
+         list_max(list_transform(flatten(rings), lambda p: p.x)) AS xmax,
+         list_min(list_transform(flatten(rings), lambda p: p.y)) AS ymin,
+         list_max(list_transform(flatten(rings), lambda p: p.y)) AS ymax
+  FROM parsed WHERE valid),
+ring_measures AS (
+  SELECT viewport_id, ri, abs(list_sum(list_transform(range(1, len(ring)),
+           lambda i: (radians(ring[i + 1].x) - radians(ring[i].x))
+                     * (sin(radians(ring[i].y)) + sin(radians(ring[i + 1].y))) / 2))) AS m
+  FROM (SELECT viewport_id, generate_subscripts(shape, 1) AS ri, unnest(shape) AS ring FROM vp)),
+areas AS (
+  SELECT viewport_id,
+         (sum(CASE WHEN ri = 1 THEN m ELSE 0 END) - sum(CASE WHEN ri > 1 THEN m ELSE 0 END))
+           * (6371008.8 * 6371008.8) / 1e6 AS area_km2
+  FROM ring_measures GROUP BY viewport_id),
+edges AS (
+  SELECT viewport_id, ri, e.ax, e.ay, e.bx, e.by
+  FROM (SELECT viewport_id, ri, unnest(list_transform(range(1, len(ring)),
+          lambda i: struct_pack(ax := ring[i].x, ay := ring[i].y, bx := ring[i + 1].x, by := ring[i + 1].y))) AS e
+        FROM (SELECT viewport_id, generate_subscripts(shape, 1) AS ri, unnest(shape) AS ring FROM vp))),
+pts AS (SELECT id, pt.x AS px, pt.y AS py, rating_value, business_name FROM establishments WHERE pt IS NOT NULL),
+cand AS (
+  SELECT v.viewport_id, p.id, p.px, p.py FROM pts p JOIN vp v
+    ON p.px BETWEEN v.xmin AND v.xmax AND p.py BETWEEN v.ymin AND v.ymax),
+ring_tests AS (
+  SELECT c.viewport_id, c.id, e.ri,
+         sum(CASE WHEN (e.ay > c.py) <> (e.by > c.py)
+                   AND c.px < (e.bx - e.ax) * (c.py - e.ay) / (e.by - e.ay) + e.ax THEN 1 ELSE 0 END) AS crossings,
+         bool_or(((e.bx - e.ax) * (c.py - e.ay) - (e.by - e.ay) * (c.px - e.ax)) = 0
+                 AND c.px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                 AND c.py BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by)) AS on_edge
+  FROM cand c JOIN edges e ON e.viewport_id = c.viewport_id
+  GROUP BY c.viewport_id, c.id, e.ri),
+inside AS (
+  SELECT viewport_id, id FROM ring_tests GROUP BY viewport_id, id
+  HAVING bool_and(CASE WHEN ri = 1 THEN crossings % 2 = 1 AND NOT on_edge
+                       ELSE crossings % 2 = 0 AND NOT on_edge END))
+"""
+
+VIEWPORT_PARSE_SQL = f"""
+WITH {VIEWPORTS_PARSED_CTE}
+SELECT viewport_id, valid, CASE WHEN valid THEN rings END AS shape,
+       CASE WHEN valid THEN CAST(list_sum(list_transform(rings, lambda r: len(r))) AS INTEGER) END AS n_points
+FROM parsed
+"""
+
+VIEWPORT_ENVELOPE_SQL = f"WITH {VIEWPORTS_PARSED_CTE} SELECT viewport_id, xmin, xmax, ymin, ymax FROM vp"
+
+VIEWPORT_AREA_SQL = f"WITH {VIEWPORTS_PARSED_CTE} SELECT viewport_id, area_km2 FROM areas"
+
+_HAVERSINE = ("2 * 6371008.8 * asin(sqrt(sin((radians({y2}) - radians({y1})) / 2) * sin((radians({y2}) - radians({y1})) / 2)"
+              " + cos(radians({y1})) * cos(radians({y2})) * sin((radians({x2}) - radians({x1})) / 2)"
+              " * sin((radians({x2}) - radians({x1})) / 2)))")
+
+VIEWPORT_GRID_SIZE_SQL = f"""
+WITH {VIEWPORTS_PARSED_CTE},
+g AS (SELECT viewport_id, radius_m, CAST(floor(xmin) AS DOUBLE) AS corner_x, CAST(floor(ymin) AS DOUBLE) AS corner_y,
+             xmax, ymax FROM vp WHERE radius_m IS NOT NULL AND radius_m > 0)
+SELECT viewport_id, radius_m, corner_x, corner_y,
+       CAST(trunc(greatest({_HAVERSINE.format(x1='corner_x', y1='corner_y', x2='xmax', y2='corner_y')} / (2 * radius_m), 1.0)) AS INTEGER) AS x_cells,
+       CAST(trunc(greatest({_HAVERSINE.format(x1='corner_x', y1='corner_y', x2='corner_x', y2='ymax')} / (2 * radius_m), 1.0)) AS INTEGER) AS y_cells
+FROM g
+"""
+
+BBOX_FILTER_SQL = f"""
+WITH {VIEWPORTS_PARSED_CTE}
+SELECT v.viewport_id, e.id FROM establishments e JOIN vp v
+  ON e.longitude BETWEEN v.xmin AND v.xmax AND e.latitude BETWEEN v.ymin AND v.ymax
+"""
+
+VIEWPORT_FILTER_SQL = f"WITH {VIEWPORTS_PARSED_CTE} SELECT viewport_id, id FROM inside"
+
+VIEWPORT_COUNTS_SQL = f"""
+WITH {VIEWPORTS_PARSED_CTE},
+hits AS (SELECT i.viewport_id, p.rating_value, p.business_name FROM inside i JOIN pts p ON p.id = i.id)
+SELECT a.viewport_id,
+       count(h.viewport_id) AS n_inside,
+       count(*) FILTER (WHERE h.rating_value <= 3) AS n_low,
+       count(*) FILTER (WHERE h.business_name ILIKE 'pret %') AS n_chain,
+       a.area_km2
+FROM areas a LEFT JOIN hits h ON h.viewport_id = a.viewport_id
+GROUP BY a.viewport_id, a.area_km2
+"""

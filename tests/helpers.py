@@ -25,7 +25,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        # Significant digits, so that large magnitudes (Mercator metres) tolerate last-bit
+        # differences between math libraries.
+        return float(f"{round(v, digits):.9g}")
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):

@@ -16,6 +16,14 @@ SQL_CASES = [
     (catchment.band_join_pairs_job, catchment.BAND_JOIN_PAIRS_SQL),
     (catchment.distance_join_pairs_job, catchment.DISTANCE_JOIN_PAIRS_SQL),
     (models.score_model_check_job, models.SCORE_MODEL_CHECK_SQL),
+    (search.mercator_project_job, search.MERCATOR_PROJECT_SQL),
+    (viewport_jobs.viewport_parse_job, viewport_jobs.VIEWPORT_PARSE_SQL),
+    (viewport_jobs.viewport_envelope_job, viewport_jobs.VIEWPORT_ENVELOPE_SQL),
+    (viewport_jobs.viewport_area_job, viewport_jobs.VIEWPORT_AREA_SQL),
+    (viewport_jobs.viewport_grid_size_job, viewport_jobs.VIEWPORT_GRID_SIZE_SQL),
+    (viewport_jobs.bbox_filter_job, viewport_jobs.BBOX_FILTER_SQL),
+    (viewport_jobs.viewport_filter_job, viewport_jobs.VIEWPORT_FILTER_SQL),
+    (viewport_jobs.viewport_counts_job, viewport_jobs.VIEWPORT_COUNTS_SQL),
 ]
 
 
