@@ -184,3 +184,56 @@ WITH a AS (SELECT id, pt.x AS x, pt.y AS y FROM establishments
            FROM a JOIN b ON b.id <> a.id AND abs(b.y - a.y) < 0.01)
 SELECT anchor_id, other_id, distance_m FROM d WHERE distance_m <= 500
 """
+
+_MX = "radians({p}.x) * 6378137.0"
+_MY = "ln(tan(pi() / 4 + radians({p}.y) / 2)) * 6378137.0"
+_CIRCLE = ("[list_transform(range(0, 33), lambda k: struct_pack("
+           "x := degrees(({mx} + {r} * cos(radians(0.0 + (k % 32) * 11.25))) / 6378137.0), "
+           "y := degrees(2 * atan(exp(({my} + {r} * sin(radians(0.0 + (k % 32) * 11.25))) / 6378137.0)) - pi() / 2)))]")
+
+
+def catchment_profile_sql() -> str:
+    """Reference SQL (DuckDB) for the 'metro' catchments with radius 150."""
+    from hygeo.plans.viewport_jobs import VIEWPORTS_PARSED_CTE
+    circle = _CIRCLE.format(mx="g.mx", my="g.my", r="150")
+    return f"""
+WITH {VIEWPORTS_PARSED_CTE},
+anchors AS (
+  SELECT e.id, e.longitude, e.latitude, {_MX.format(p='e.pt')} AS mx, {_MY.format(p='e.pt')} AS my
+  FROM inside i JOIN vp v ON v.viewport_id = i.viewport_id AND v.name = 'metro'
+  JOIN establishments e ON e.id = i.id
+  WHERE e.business_name ILIKE 'pret %'),
+pairs AS (
+  SELECT a.id, a.mx, a.my, o.business_type, o.rating_value
+  FROM anchors a JOIN establishments o
+    ON o.id <> a.id AND o.pt IS NOT NULL
+   AND o.latitude BETWEEN a.latitude - 0.005 AND a.latitude + 0.005
+   AND o.longitude BETWEEN a.longitude - 0.005 AND a.longitude + 0.005
+  WHERE sqrt((o.longitude - a.longitude) * (o.longitude - a.longitude)
+             + (o.latitude - a.latitude) * (o.latitude - a.latitude)) * 111195.08 <= 150),
+g AS (
+  SELECT id, first(mx) AS mx, first(my) AS my,
+    CAST(count(*) FILTER (WHERE business_type = 'Retailers - supermarkets/hypermarkets') AS INTEGER) AS nb_retail_big,
+    CAST(count(*) FILTER (WHERE business_type = 'Retailers - other') AS INTEGER) AS nb_retail_small,
+    CAST(count(*) FILTER (WHERE business_type = 'Pub/bar/nightclub') AS INTEGER) AS nb_bar,
+    CAST(count(*) FILTER (WHERE business_type = 'Takeaway/sandwich shop') AS INTEGER) AS nb_sandwich,
+    CAST(count(*) FILTER (WHERE business_type = 'Restaurant/Cafe/Canteen') AS INTEGER) AS nb_restaurant,
+    CAST(count(*) FILTER (WHERE rating_value <= 3) AS INTEGER) AS nb_lt_3,
+    CAST(count(*) FILTER (WHERE business_type = 'Restaurant/Cafe/Canteen' AND rating_value = 5) AS INTEGER) AS nb_restaurant_5,
+    (10 * sum(rating_value) FILTER (WHERE business_type = 'Pub/bar/nightclub'))
+      // nullif(count(rating_value) FILTER (WHERE business_type = 'Pub/bar/nightclub'), 0) / 10.0 AS avg_rating_bar,
+    CAST(count(*) AS INTEGER) AS total_cnt
+  FROM pairs GROUP BY id)
+SELECT id, nb_retail_big, nb_retail_small, nb_bar, nb_sandwich, nb_restaurant, nb_lt_3, nb_restaurant_5,
+       avg_rating_bar, total_cnt, {circle} AS shape
+FROM g
+"""
+
+
+def store_catchment_circle_sql() -> str:
+    """Reference SQL (DuckDB) for the chain-store circles of radius 150."""
+    circle = _CIRCLE.format(mx=_MX.format(p="pt"), my=_MY.format(p="pt"), r="150")
+    return f"""
+SELECT id, 150 AS radius, {circle} AS shape
+FROM establishments WHERE pt IS NOT NULL AND business_name ILIKE 'pret %'
+"""

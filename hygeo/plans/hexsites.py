@@ -197,3 +197,96 @@ def hex_site_scores_exact_grid_job(spark: SparkSession, base_dir: str) -> DataFr
 def hex_site_scores_by_viewport_job(spark: SparkSession, base_dir: str) -> DataFrame:
     est, vps = _inputs(spark, base_dir)
     return hex_site_scores_by_viewport(est, vps, tables.score_models(spark, base_dir))
+
+
+def _hex_cte(viewport: str = "metro", radius: int = 150) -> str:
+    """DuckDB CTEs assigning the viewport's snapped-box points to hexagons (reference SQL)."""
+    from hygeo.plans.viewport_jobs import _HAVERSINE, VIEWPORTS_PARSED_CTE
+    dy = _HAVERSINE.format(x1="corner_x", y1="corner_y", x2="corner_x", y2="ymax")
+    return f"""{VIEWPORTS_PARSED_CTE},
+gs AS (
+  SELECT corner_x, corner_y, xmax, ymax,
+         CAST(trunc(greatest({dy} / (2 * {radius}), 1.0)) AS BIGINT) AS n
+  FROM (SELECT CAST(floor(xmin) AS DOUBLE) AS corner_x, CAST(floor(ymin) AS DOUBLE) AS corner_y, xmax, ymax
+        FROM vp WHERE name = '{viewport}')),
+hp AS (
+  SELECT e.id, e.business_type, e.rating_value, e.business_name,
+         radians(e.pt.x) * 6378137.0 AS mx, ln(tan(pi() / 4 + radians(e.pt.y) / 2)) * 6378137.0 AS my
+  FROM establishments e, gs
+  WHERE e.pt IS NOT NULL AND e.longitude BETWEEN gs.corner_x AND gs.xmax
+    AND e.latitude BETWEEN gs.corner_y AND gs.ymax AND abs(e.pt.y) < 85.06),
+grid AS (
+  SELECT x0, y0, w, w / sqrt(3) AS s, n + 1 AS n_cols
+  FROM (SELECT x0, y0, n, CASE WHEN x1 - x0 = 0 THEN 2.0 * {radius} ELSE (x1 - x0) / n END AS w
+        FROM (SELECT min(mx) AS x0, max(mx) AS x1, min(my) AS y0 FROM hp), gs)),
+h0 AS (SELECT hp.*, grid.*, floor((my - y0) / (1.5 * s)) AS ra, floor((my - y0) / (1.5 * s)) + 1 AS rb FROM hp, grid),
+h1 AS (SELECT h0.*,
+         floor((mx - x0 - CASE WHEN ra % 2 != 0 THEN w / 2 ELSE 0.0 END) / w + 0.5) AS ca,
+         floor((mx - x0 - CASE WHEN rb % 2 != 0 THEN w / 2 ELSE 0.0 END) / w + 0.5) AS cb FROM h0),
+h2 AS (SELECT h1.*,
+         x0 + ca * w + CASE WHEN ra % 2 != 0 THEN w / 2 ELSE 0.0 END AS cxa, y0 + 1.5 * s * ra AS cya,
+         x0 + cb * w + CASE WHEN rb % 2 != 0 THEN w / 2 ELSE 0.0 END AS cxb, y0 + 1.5 * s * rb AS cyb FROM h1),
+h3 AS (SELECT h2.*, (mx - cxa) * (mx - cxa) + (my - cya) * (my - cya) < (mx - cxb) * (mx - cxb) + (my - cyb) * (my - cyb)
+                    OR ((mx - cxa) * (mx - cxa) + (my - cya) * (my - cya) = (mx - cxb) * (mx - cxb) + (my - cyb) * (my - cyb)
+                        AND ra % 2 = 0) AS pick_a FROM h2),
+hex AS (
+  SELECT id, business_type, rating_value, business_name, s,
+         CASE WHEN pick_a THEN cxa ELSE cxb END AS cx, CASE WHEN pick_a THEN cya ELSE cyb END AS cy,
+         CAST(CASE WHEN pick_a THEN ra ELSE rb END AS BIGINT) * n_cols
+           + CAST(CASE WHEN pick_a THEN ca ELSE cb END AS BIGINT) + 1 AS cell_id
+  FROM h3),
+feat AS (
+  SELECT cell_id, first(cx) AS cx, first(cy) AS cy, first(s) AS s,
+    CAST(floor(count(*) FILTER (WHERE business_type = 'Retailers - supermarkets/hypermarkets') / {{area}}) AS INTEGER) AS nb_retail_big,
+    CAST(floor(count(*) FILTER (WHERE business_type = 'Retailers - other') / {{area}}) AS INTEGER) AS nb_retail_small,
+    CAST(floor(count(*) FILTER (WHERE business_type = 'Pub/bar/nightclub') / {{area}}) AS INTEGER) AS nb_bar,
+    CAST(floor(count(*) FILTER (WHERE business_type = 'Takeaway/sandwich shop') / {{area}}) AS INTEGER) AS nb_sandwich,
+    CAST(floor(count(*) FILTER (WHERE business_type = 'Restaurant/Cafe/Canteen') / {{area}}) AS INTEGER) AS nb_restaurant,
+    CAST(floor(count(*) FILTER (WHERE rating_value <= 3) / {{area}}) AS INTEGER) AS nb_lt_3,
+    CAST(floor(count(*) FILTER (WHERE business_type = 'Restaurant/Cafe/Canteen' AND rating_value = 5) / {{area}}) AS INTEGER) AS nb_restaurant_5,
+    (10 * sum(rating_value) FILTER (WHERE business_type = 'Pub/bar/nightclub'))
+      // nullif(count(rating_value) FILTER (WHERE business_type = 'Pub/bar/nightclub'), 0) / 10.0 AS avg_bar,
+    CAST(count(*) AS INTEGER) AS cnt
+  FROM hex GROUP BY cell_id HAVING count(*) > 5)""".replace("{area}", f"(2.598076211353316 * ({radius} / 1000.0) * ({radius} / 1000.0))")
+
+
+def _score_cte(model: str = "v1") -> str:
+    feats = ", ".join(f"('{f}', CAST({f} AS DOUBLE))" for f in FEATURE_COLUMNS)
+    return f""",
+fx AS (SELECT cell_id, u.feature, u.x FROM feat, LATERAL (VALUES {feats}) AS u(feature, x)),
+firsts AS (SELECT model, feature, min(rule_id) AS first_rule FROM score_models WHERE model = '{model}' GROUP BY ALL),
+matches AS (
+  SELECT fx.cell_id, fx.feature, fx.x, r.ord, r.slope, r.intercept
+  FROM fx JOIN score_models r ON r.model = '{model}' AND r.feature = fx.feature
+  WHERE (r.op = 'is_null' AND fx.x IS NULL) OR r.op = 'else'
+     OR (fx.x IS NOT NULL AND ((r.op = 'lt' AND fx.x < r.threshold) OR (r.op = 'le' AND fx.x <= r.threshold)
+                               OR (r.op = 'gt' AND fx.x > r.threshold) OR (r.op = 'ge' AND fx.x >= r.threshold)))),
+terms AS (
+  SELECT cell_id, feature, arg_min(CASE WHEN slope = 0 OR x IS NULL THEN intercept ELSE slope * x + intercept END, ord) AS t
+  FROM matches GROUP BY cell_id, feature),
+scored AS (
+  SELECT feat.*, coalesce((SELECT sum(t) FROM terms WHERE terms.cell_id = feat.cell_id), 0.0) AS raw_score FROM feat)"""
+
+
+def hex_bin_assign_sql() -> str:
+    return f"WITH {_hex_cte()} SELECT id, cell_id FROM hex".replace("{area}", "1.0")
+
+
+def hex_cell_features_sql() -> str:
+    return (f"WITH {_hex_cte()} SELECT cell_id, nb_retail_big, nb_retail_small, nb_bar, nb_sandwich, nb_restaurant, "
+            "nb_lt_3, nb_restaurant_5, avg_bar, cnt FROM feat")
+
+
+def piecewise_model_score_sql() -> str:
+    return f"WITH {_hex_cte()}{_score_cte()} SELECT cell_id, raw_score FROM scored"
+
+
+def hex_site_scores_sql() -> str:
+    shape = ("[list_transform(range(0, 7), lambda k: struct_pack("
+             "x := degrees((cx + s * cos(radians(30.0 + (k % 6) * 60.0))) / 6378137.0), "
+             "y := degrees(2 * atan(exp((cy + s * sin(radians(30.0 + (k % 6) * 60.0))) / 6378137.0)) - pi() / 2)))]")
+    return f"""WITH {_hex_cte()}{_score_cte()}
+SELECT cell_id AS id, {shape} AS shape, CAST(floor(least(raw_score + 0.2, 0.92) * 10) AS DOUBLE) AS site_score,
+       nb_retail_big, nb_retail_small, nb_bar, nb_sandwich, nb_restaurant, nb_lt_3, nb_restaurant_5,
+       CAST(trunc(avg_bar) AS INTEGER) AS avg_bar, 150 AS radius
+FROM scored WHERE raw_score > 0.1"""

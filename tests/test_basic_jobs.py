@@ -1,6 +1,6 @@
 import pytest
 
-from hygeo.plans import catchment, models, profiles, search, viewport_jobs
+from hygeo.plans import catchment, hexsites, models, profiles, search, viewport_jobs
 from hygeo.sources import tables
 from tests.helpers import assert_same_rows, duck
 
@@ -24,6 +24,12 @@ SQL_CASES = [
     (viewport_jobs.bbox_filter_job, viewport_jobs.BBOX_FILTER_SQL),
     (viewport_jobs.viewport_filter_job, viewport_jobs.VIEWPORT_FILTER_SQL),
     (viewport_jobs.viewport_counts_job, viewport_jobs.VIEWPORT_COUNTS_SQL),
+    (catchment.catchment_profile_job, catchment.catchment_profile_sql()),
+    (catchment.store_catchment_circle_job, catchment.store_catchment_circle_sql()),
+    (hexsites.hex_bin_assign_job, hexsites.hex_bin_assign_sql()),
+    (hexsites.hex_cell_features_job, hexsites.hex_cell_features_sql()),
+    (hexsites.piecewise_model_score_job, hexsites.piecewise_model_score_sql()),
+    (hexsites.hex_site_scores_job, hexsites.hex_site_scores_sql()),
 ]
 
 
