@@ -1,6 +1,6 @@
 import pytest
 
-from hygeo.plans import catchment, hexsites, models, profiles, search, viewport_jobs
+from hygeo.plans import catchment, clusters, hexsites, models, profiles, search, viewport_jobs
 from hygeo.sources import tables
 from tests.helpers import assert_same_rows, duck
 
@@ -30,6 +30,7 @@ SQL_CASES = [
     (hexsites.hex_cell_features_job, hexsites.hex_cell_features_sql()),
     (hexsites.piecewise_model_score_job, hexsites.piecewise_model_score_sql()),
     (hexsites.hex_site_scores_job, hexsites.hex_site_scores_sql()),
+    (clusters.dbscan_labels_job, clusters.DBSCAN_LABELS_SQL),
 ]
 
 
