@@ -48,12 +48,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger inputs stay on the shuffle path.
 
-    The count runs one small job over a side that is expected to be tiny (viewports, models,
-    per-cell summaries). Beyond ``max_rows`` the join falls back to a shuffle join, where
-    adaptive execution can still split skewed keys.
+    The side is persisted and counted (one job over a side expected to be small: chain stores,
+    viewport tiles, grid parameters), and the join then reads the persisted rows. Beyond
+    ``max_rows`` the join falls back to a shuffle join, where adaptive execution can still
+    split skewed keys.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        # The counted rows are reused by the join instead of being computed again.
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
 
 
