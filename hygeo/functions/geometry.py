@@ -177,3 +177,46 @@ def strictly_inside_rings(px: Column, py: Column, rings: list[list[tuple[float,
         hc, hon = ring_expr(hole)
         result = result & ((hc % 2) == 0) & ~hon
     return F.coalesce(result, F.lit(False))
+
+
+POINT_WKT_PATTERN = rf"(?i)^\s*POINT\s*\(\s*{_PT}\s*\)\s*$"
+
+
+def parse_point_wkt(wkt: Column) -> Column:
+    """A ``POINT (x y)`` text (any keyword case) as a point; other text gives null."""
+    body = F.regexp_extract(wkt, r"\(([^()]*)\)", 1)
+    xy = F.split(strip_ws(body), r"\s+")
+    return F.when(wkt.rlike(POINT_WKT_PATTERN), point(F.get(xy, 0), F.get(xy, 1)))
+
+
+def polygon_to_wkt(shape: Column) -> Column:
+    """A polygon column back to ``POLYGON((x y, ...), ...)`` text."""
+    def ring_text(r):
+        pts = F.transform(r, lambda p: F.concat_ws(" ", p["x"].cast("string"), p["y"].cast("string")))
+        return F.concat(F.lit("("), F.array_join(pts, ", "), F.lit(")"))
+    return F.concat(F.lit("POLYGON("), F.array_join(F.transform(shape, ring_text), ", "), F.lit(")"))
+
+
+def shape_to_mercator(shape: Column) -> Column:
+    """Reproject every vertex of a polygon from degrees to Web Mercator metres."""
+    return F.transform(shape, lambda r: F.transform(r, lambda p: point(mercator_x(p["x"]), mercator_y(p["y"]))))
+
+
+def shape_to_degrees(shape: Column) -> Column:
+    """Reproject every vertex of a polygon from Web Mercator metres to degrees."""
+    return F.transform(shape, lambda r: F.transform(r, lambda p: point(mercator_lon(p["x"]), mercator_lat(p["y"]))))
+
+
+# Coordinate systems a geometry column can be tagged with (stored in the column's metadata).
+SRID_PLANE = 1000004326  # longitude/latitude measured as a flat plane
+SRID_SPHERE = 4326        # longitude/latitude on the round earth
+SRID_MERCATOR = 3857      # Web Mercator metres
+
+
+def with_srid(df, col: str, srid: int):
+    """Tag a geometry column with its coordinate system without moving any coordinate."""
+    return df.withMetadata(col, {**df.schema[col].metadata, "srid": int(srid)})
+
+
+def srid_of(df, col: str) -> int | None:
+    return df.schema[col].metadata.get("srid")

@@ -144,3 +144,24 @@ def flatten_records(scanned: DataFrame) -> DataFrame:
         "url",
         F.when(has_loc, point(lon, lat)).alias("pt"),
     )
+
+
+def read_feed_documents(spark, paths: list[str] | str, manifest=None):
+    """Scan XML feed files landed on storage, one row per record, with Spark's XML reader.
+
+    Unlike a document held in one table cell, files on storage are split across tasks by the
+    reader, so a very large feed is scanned in parallel. Each record carries its file path;
+    ``manifest`` (file_path, url) maps files to their source address (a broadcast join, one
+    row per file). Returns the columns of ``scan_records`` with ``file_path`` in place of
+    ``file_id`` and without ``fetched_at``.
+    """
+    reader = (spark.read.format("xml").option("rowTag", RECORD_TAG).option("ignoreSurroundingSpaces", "false")
+              .option("mode", "PERMISSIVE").schema(RECORD_SCHEMA))
+    raw = reader.load(paths)
+    leaves = [F.col(path.replace("/", ".")).alias(name) for name, path in RECORD_LEAVES]
+    recs = raw.select(F.col("_metadata.file_path").alias("file_path"), *leaves)
+    if manifest is not None:
+        recs = recs.join(F.broadcast(manifest.select("file_path", "url")), "file_path", "left")
+    else:
+        recs = recs.withColumn("url", F.col("file_path"))
+    return recs
