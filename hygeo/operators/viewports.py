@@ -71,7 +71,7 @@ def _tile(c):
     return F.floor(c / TILE_DEGREES).cast("long")
 
 
-def tiles_of_boxes(boxes: DataFrame, key_cols: list[str]) -> DataFrame:
+def tiles_of_boxes(boxes: DataFrame) -> DataFrame:
     """Explode each box (xmin, xmax, ymin, ymax) into the tiles it touches."""
     return (boxes
             .withColumn("tx", F.explode(F.sequence(_tile(F.col("xmin")), _tile(F.col("xmax")))))
@@ -85,7 +85,7 @@ def join_points_to_boxes(points: DataFrame, boxes: DataFrame, lon: str = "longit
     The box side is small (one row per viewport and tile) and is broadcast after a size check,
     so the large point side is never shuffled, whatever its skew.
     """
-    tiled = broadcast_if_small(tiles_of_boxes(boxes, []))
+    tiled = broadcast_if_small(tiles_of_boxes(boxes))
     pts = points.withColumn("tx", _tile(F.col(lon))).withColumn("ty", _tile(F.col(lat)))
     joined = pts.join(tiled, ["tx", "ty"], "inner").drop("tx", "ty")
     return joined.filter(F.col(lon).between(F.col("xmin"), F.col("xmax"))
