@@ -70,11 +70,14 @@ def store_catchment_circle(establishments: DataFrame, radius: int = 150, prefix:
     return store_circles(chain_anchors(establishments, prefix), radius)
 
 
-def _profile(pairs: DataFrame, anchors: DataFrame, radius: int, keys: list[str]) -> DataFrame:
-    g = pairs.groupBy(*keys).agg(*category_aggs(), F.count(F.lit(1)).cast("int").alias("total_cnt"))
+def _profile(pairs: DataFrame, radius: int, keys: list[str]) -> DataFrame:
+    """Aggregate neighbour pairs per anchor; the anchor's point rides along in the aggregate, so
+    drawing its circle needs no second pass over the stores."""
+    g = pairs.groupBy(*keys).agg(*category_aggs(), F.count(F.lit(1)).cast("int").alias("total_cnt"),
+                                 F.first("a_pt").alias("a_pt"))
     g = g.withColumn("avg_rating_bar", bar_mean_one_decimal()).drop("_bar_sum", "_bar_n")
-    circles = store_circles(anchors.dropDuplicates(["a_id"]), radius).drop("radius")
-    return g.join(circles, g["a_id"] == circles["id"]).drop("a_id")
+    shape = circle_shape(mercator_x(F.col("a_pt.x")), mercator_y(F.col("a_pt.y")), F.lit(float(radius)))
+    return g.withColumn("shape", shape).withColumnRenamed("a_id", "id").drop("a_pt")
 
 
 def _anchors_in_view(establishments: DataFrame, viewports: DataFrame, viewport: str, prefix: str) -> DataFrame:
@@ -91,7 +94,7 @@ def catchment_profile(establishments: DataFrame, viewports: DataFrame, viewport:
     anchors = _anchors_in_view(establishments, viewports, viewport, prefix)
     pairs = band_join(anchors, _others(establishments, True), half_width)
     pairs = pairs.filter(planar_distance_m(F.col("a_lon"), F.col("a_lat"), F.col("b_lon"), F.col("b_lat")) <= radius)
-    return _profile(pairs, anchors, radius, ["a_id"]).select(*PROFILE_COLUMNS)
+    return _profile(pairs, radius, ["a_id"]).select(*PROFILE_COLUMNS)
 
 
 def catchment_profile_haversine(establishments: DataFrame, viewports: DataFrame, viewport: str = "metro",
@@ -100,7 +103,7 @@ def catchment_profile_haversine(establishments: DataFrame, viewports: DataFrame,
     anchors = _anchors_in_view(establishments, viewports, viewport, prefix)
     anchors = anchors.withColumn("a_lon", F.col("a_pt.x")).withColumn("a_lat", F.col("a_pt.y"))
     pairs = distance_join(anchors, _pt_others(establishments), radius)
-    return _profile(pairs, anchors, radius, ["a_id"]).select(*PROFILE_COLUMNS)
+    return _profile(pairs, radius, ["a_id"]).select(*PROFILE_COLUMNS)
 
 
 def catchment_profile_by_viewport(establishments: DataFrame, viewports: DataFrame, prefix: str = "pret ",
@@ -112,10 +115,9 @@ def catchment_profile_by_viewport(establishments: DataFrame, viewports: DataFram
     pairs = pairs.filter(planar_distance_m(F.col("a_lon"), F.col("a_lat"), F.col("b_lon"), F.col("b_lat"))
                          <= F.col("radius_m"))
     g = pairs.groupBy("viewport_id", "a_id", "radius_m").agg(*category_aggs(),
-                                                             F.count(F.lit(1)).cast("int").alias("total_cnt"))
+                                                             F.count(F.lit(1)).cast("int").alias("total_cnt"),
+                                                             F.first("a_pt").alias("a_pt"))
     g = g.withColumn("avg_rating_bar", bar_mean_one_decimal()).drop("_bar_sum", "_bar_n")
-    anchors_pt = a.select("a_id", "a_pt").dropDuplicates(["a_id"])
-    g = g.join(anchors_pt, "a_id")
     shape = circle_shape(mercator_x(F.col("a_pt.x")), mercator_y(F.col("a_pt.y")), F.col("radius_m").cast("double"))
     return g.select("viewport_id", F.col("a_id").alias("id"), *COUNT_FEATURES, "avg_rating_bar", "total_cnt",
                     shape.alias("shape"))
