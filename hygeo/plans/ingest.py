@@ -228,3 +228,44 @@ def feed_change_capture_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_report(tables.establishments(spark, base_dir), tables.feed_files(spark, base_dir),
                        tables.index_pages(spark, base_dir))
+
+
+def source_rating_drift(feed_files: DataFrame) -> DataFrame:
+    """Per source with two usable fetches: how ratings moved from the previous fetch to the
+    latest one, over the valid records of both files.
+
+    Columns: url, latest_file_id, previous_file_id, n_common, n_improved, n_worsened,
+    n_unchanged, n_new, n_dropped. "Improved" means a higher rating; records without a rating
+    in either fetch count as unchanged only when both are null.
+    """
+    usable = parsed_usable(feed_files)
+    order = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("file_id").desc())
+    ranked = usable.select("url", "file_id", "fetched_at").withColumn("_k", F.row_number().over(order))
+    pair = ranked.filter(F.col("_k") <= 2).groupBy("url").agg(
+        F.max(F.when(F.col("_k") == 1, F.col("file_id"))).alias("latest_file_id"),
+        F.max(F.when(F.col("_k") == 2, F.col("file_id"))).alias("previous_file_id"))
+    pair = pair.filter(F.col("previous_file_id").isNotNull())
+    files = usable.join(pair.select(F.col("latest_file_id").alias("file_id")).unionByName(
+        pair.select(F.col("previous_file_id").alias("file_id"))), "file_id", "left_semi")
+    recs = validate_records(feeds.flatten_records(feeds.scan_records(files))).filter(F.col("reason").isNull())
+    latest = recs.join(pair.select("url", F.col("latest_file_id").alias("file_id")), ["url", "file_id"], "left_semi") \
+        .select("url", "id", F.col("rating_value").alias("r_new"), F.lit(True).alias("_n"))
+    prev = recs.join(pair.select("url", F.col("previous_file_id").alias("file_id")), ["url", "file_id"], "left_semi") \
+        .select("url", "id", F.col("rating_value").alias("r_old"), F.lit(True).alias("_o"))
+    j = latest.join(prev, ["url", "id"], "full_outer")
+    both = F.col("_n").isNotNull() & F.col("_o").isNotNull()
+    agg = j.groupBy("url").agg(
+        F.count_if(both).alias("n_common"),
+        F.count_if(both & (F.col("r_new") > F.col("r_old"))).alias("n_improved"),
+        F.count_if(both & (F.col("r_new") < F.col("r_old"))).alias("n_worsened"),
+        F.count_if(both & F.col("r_new").eqNullSafe(F.col("r_old"))).alias("n_unchanged"),
+        F.count_if(F.col("_o").isNull()).alias("n_new"),
+        F.count_if(F.col("_n").isNull()).alias("n_dropped"))
+    out = pair.join(agg, "url", "left")
+    counts = ["n_common", "n_improved", "n_worsened", "n_unchanged", "n_new", "n_dropped"]
+    return out.select("url", "latest_file_id", "previous_file_id",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def source_rating_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return source_rating_drift(tables.feed_files(spark, base_dir))

@@ -109,3 +109,30 @@ def test_feed_jobs_run_on_tables(spark, data_root, scale):
     assert len({r.url for r in latest}) == len(latest)
     audit = ingest.raw_value_audit_job(spark, base).collect()
     assert all(0 < r.n_bad <= r.n_records for r in audit)
+
+
+def test_rating_drift_brute_force(spark, sf001):
+    from hygeo.sources import tables
+    ff = tables.feed_files(spark, sf001)
+    got = {r.url: r for r in ingest.source_rating_drift(ff).collect()}
+    usable = {r.file_id: r for r in feeds.usable_files(ff).select("file_id", "url", "fetched_at").collect()}
+    by_url = {}
+    for r in usable.values():
+        by_url.setdefault(r.url, []).append(r)
+    valid = ingest.validate_records(feeds.flatten_records(feeds.scan_records(feeds.usable_files(ff)))) \
+        .filter("reason IS NULL").select("file_id", "id", "rating_value").collect()
+    recs = {}
+    for r in valid:
+        recs.setdefault(r.file_id, {})[r.id] = r.rating_value
+    want = {}
+    for url, fs in by_url.items():
+        if len(fs) < 2:
+            continue
+        fs.sort(key=lambda r: (r.fetched_at, r.file_id), reverse=True)
+        new, old = recs.get(fs[0].file_id, {}), recs.get(fs[1].file_id, {})
+        common = new.keys() & old.keys()
+        gt = lambda a, b: a is not None and b is not None and a > b
+        want[url] = (fs[0].file_id, fs[1].file_id, len(common), sum(gt(new[i], old[i]) for i in common),
+                     sum(gt(old[i], new[i]) for i in common), sum(new[i] == old[i] for i in common),
+                     len(new.keys() - old.keys()), len(old.keys() - new.keys()))
+    assert {u: tuple(r)[1:] for u, r in got.items()} == want and want
