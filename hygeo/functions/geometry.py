@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from hygeo.functions.text import strip_ws
 from hygeo.schema import MERCATOR_RADIUS_M, SPHERE_RADIUS_M
 
-# Polygon WKT grammar: keyword in any case, one or more rings of "x y" pairs.
-_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# Polygon WKT grammar: keyword in any case, one or more rings of "x y" pairs of plain decimals.
+_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _PT = rf"{_NUM}\s+{_NUM}"
 _RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
 POLYGON_WKT_PATTERN = rf"(?i)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"

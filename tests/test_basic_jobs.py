@@ -105,3 +105,16 @@ def test_point_in_polygon_edges(spark):
     got = [r.id for r in df.filter(strictly_inside(F.col("x"), F.col("y"), shape)).orderBy("id").collect()]
     lit = [r.id for r in df.filter(strictly_inside_rings(F.col("x"), F.col("y"), [ring, hole])).orderBy("id").collect()]
     assert got == [1, 7] and lit == [1, 7]
+
+
+def test_wkt_grammar_cases(spark):
+    from pyspark.sql import functions as F
+    from hygeo.functions.geometry import parse_polygon_wkt
+    cases = [("POLYGON((0 0, 1 0, 1 1, 0 0))", True), ("polygon ( ( 0 0 ,1 0, 1 1,0 0 ) )", True),
+             ("POLYGON((0 0, 1 0, 1 1))", False), ("POLYGON((0 0, 1 0, 1 1, 0 1))", False),
+             ("POLYGON((0 0, 1e0 0, 1 1, 0 0))", False), ("POLYGON((0 0, 1,0 0, 1 1, 0 0))", False),
+             ("POINT (0 0)", False), ("", False), (None, False),
+             ("POLYGON((0 0, 4 0, 4 4, 0 0), (1 1, 2 1, 2 2, 1 1))", True)]
+    df = spark.createDataFrame(cases, "w string, want boolean")
+    got = df.select("want", parse_polygon_wkt(F.col("w"))["valid"].alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
