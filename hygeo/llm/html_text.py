@@ -2,8 +2,9 @@
 
 Words score by the elements around them and tags score below zero, with weights learnt from
 labelled pages: those that mark their content with an ``article`` element. One linear scan finds
-the contiguous stretch with the highest sum, whether or not a page marks its content. Words inside
-menus, adverts, forms and the like are left out of that stretch.
+the contiguous stretch with the highest sum, whether or not a page marks its content. Menus,
+adverts, forms and the like count as nothing, so that they neither join nor divide a stretch, and
+are left out of the text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from hygeo.sources.tables import read_table
 MAX_LABELLED_PAGES = 20_000
 #: Contexts and tags with a weight of their own, the most frequent ones.
 MAX_WEIGHTS = 20_000
-UNKNOWN_WORD, UNKNOWN_TAG, ASIDE_WORD = 0.5, -0.7, -2.0
+UNKNOWN_WORD, UNKNOWN_TAG = 0.5, -0.7
 
 #: Elements whose text is never part of an article.
 ASIDE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template iframe "
@@ -53,33 +54,34 @@ class PageTokens(HTMLParser):
         self.feed(html)
         self.close()
 
-    def _tag(self, key: str) -> None:
+    def _tag(self, key: str, aside: bool = False) -> None:
         _, _, article, beside = self.open[-1]
         space = "" if key.strip("</>") in INLINE_TAGS else " "
-        self.tokens.append((key, 0, space, article, beside))
+        self.tokens.append((key, 0, space, article, beside or aside))
 
     def handle_starttag(self, tag, attrs):
         if tag in SELF_CLOSING and self.open[-1][0] == tag:
             self.open.pop()
-        self._tag(f"<{tag}>")
         if tag in VOID_TAGS:
-            return
+            return self._tag(f"<{tag}>")
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         _, _, article, beside = self.open[-1]
         # A page's own header lies beside the article; an article's header holds its heading.
         aside = (tag in ASIDE_TAGS and not (tag == "header" and article)) or (
             tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)))
+        self._tag(f"<{tag}>", aside)
         self.open.append((tag, f"{tag}.{names}" if names else tag, article or tag == "article", beside or aside))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        aside = self.open[-1][3]
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 del self.open[depth:]
                 break
-        self._tag(f"</{tag}>")
+        self._tag(f"</{tag}>", aside)
 
     def handle_data(self, data):
         _, key, article, beside = self.open[-1]
@@ -92,8 +94,8 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for at, (key, words, text, _, beside) in enumerate(tokens):
         if beside:
-            total += ASIDE_WORD * words
-        elif words:
+            continue
+        if words:
             total += weights.get(key, UNKNOWN_WORD) * words
         elif key[0:1] == "<":
             total += weights.get(key, UNKNOWN_TAG)

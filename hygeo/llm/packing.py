@@ -32,6 +32,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 600_000
 BLOCK = 4 << 20
 
+_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARK[[ord(c) for c in ".,;:!?#*$%&|)"]] = True
+
 
 class Encoder:
     """Token ids of whole texts, encoding each distinct word once.
@@ -73,12 +77,11 @@ class Encoder:
         # A longer run of white space joins with white space of other scripts before it.
         gap = np.append(words.start[1:], 0) - words.end
         joined = ~last & (gap > 1) & ((texts.data[words.end - 1] >= 0x80) | (texts.data[words.end - 1] < 0x20))
-        end = np.where(last, texts.ends[words.row], words.end)[~joined]
-        row = words.row[~joined]
-        blank = np.flatnonzero((np.bincount(words.row, minlength=len(texts)) == 0) & (texts.ends > texts.starts))
-        end, row = np.concatenate([end, texts.ends[blank]]), np.concatenate([row, blank])
-        order = np.argsort(end, kind="stable")
-        end, row = end[order], row[order]
+        # Letters and a mark after them are tokens apart, so "word" and "word," share their ids.
+        marked = np.flatnonzero(_LETTER[texts.data[:-1]] & _MARK[texts.data[1:]]) + 1
+        end = np.unique(np.concatenate([
+            np.where(last, texts.ends[words.row], words.end)[~joined], texts.ends[texts.ends > texts.starts], marked]))
+        row = np.searchsorted(texts.ends, end - 1, side="right")
         start = np.append(0, end[:-1])
         if not len(end):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(texts) + 1, dtype=np.int64)

@@ -23,7 +23,7 @@ from hygeo.session import ship_package
 from hygeo.sources.tables import read_table
 
 SIZE = 1 << 18
-EPOCHS = 4
+EPOCHS = 6
 
 #: Character classes: lower and upper case, digits, parts of other letters; each symbol is its own.
 _CLASSES = np.arange(256, dtype=np.uint64) + np.uint64(1000)
@@ -57,7 +57,7 @@ def _fit(table: pa.Table) -> np.ndarray:
         for a, b in zip(edges[:-1], edges[1:]):
             value = count[a:b] / np.sqrt(max(count[a:b].sum(), 1))
             examples.append((np.append(0, key[a:b] % SIZE), np.append(1.0, value).astype(np.float32)))
-    model, order = Ftrl(SIZE, alpha=0.1, l1=0.05, l2=0.5), np.random.default_rng(7)
+    model, order = Ftrl(SIZE, alpha=0.5, l1=0.05, l2=0.1), np.random.default_rng(7)
     for _ in range(EPOCHS):
         for i in order.permutation(len(examples)):
             index, value = examples[i]
