@@ -17,10 +17,12 @@ from hygeo.functions.text import strip_ws
 from hygeo.schema import MERCATOR_RADIUS_M, SPHERE_RADIUS_M
 
 # Polygon WKT grammar: keyword in any case, one or more rings of "x y" pairs of plain decimals.
+# The outline, with each ring reduced to "()", and each point are matched on their own, so the
+# number of points is not limited by the depth of a pattern match.
 _NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+POLYGON_OUTLINE = r"(?i)^\s*POLYGON\s*\(\s*\(\)(?:\s*,\s*\(\))*+\s*\)\s*$"
 _PT = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
-POLYGON_WKT_PATTERN = rf"(?i)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
+POINT_PAIR = rf"^\s*{_PT}\s*$"
 
 
 def point(x: Column, y: Column) -> Column:
@@ -41,7 +43,9 @@ def parse_polygon_wkt(wkt: Column) -> Column:
 
     rings = F.transform(ring_texts, lambda r: F.transform(F.split(strip_ws(r), r"\s*,\s*"), parse_point))
     closed = F.forall(rings, lambda r: (F.size(r) >= 4) & (F.get(r, 0) == F.element_at(r, -1)))
-    valid = F.coalesce(wkt.rlike(POLYGON_WKT_PATTERN) & closed, F.lit(False))
+    outline = F.regexp_replace(wkt, r"\([^()]*+\)", "()").rlike(POLYGON_OUTLINE)
+    pairs = F.forall(ring_texts, lambda r: F.forall(F.split(r, ","), lambda p: p.rlike(POINT_PAIR)))
+    valid = F.coalesce(outline & pairs & closed, F.lit(False))
     n_points = F.aggregate(rings, F.lit(0), lambda acc, r: acc + F.size(r))
     return F.struct(valid.alias("valid"), F.when(valid, rings).alias("shape"),
                     F.when(valid, n_points).alias("n_points"))

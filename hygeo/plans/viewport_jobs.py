@@ -101,8 +101,9 @@ def viewport_grid_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the stored tables, used by the tests to check the jobs above.
 def _duck_pattern() -> str:
-    from hygeo.functions.geometry import POLYGON_WKT_PATTERN
-    return POLYGON_WKT_PATTERN.replace("'", "''")
+    point = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+    ring = rf"\(\s*{point}(?:\s*,\s*{point})*\s*\)"
+    return rf"(?i)^\s*POLYGON\s*\(\s*{ring}(?:\s*,\s*{ring})*\s*\)\s*$"
 
 
 _TRIM = "regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"

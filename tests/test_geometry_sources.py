@@ -37,3 +37,11 @@ def test_landed_files_match_table_scan(spark):
         .drop("file_id", "fetched_at", "pos").collect()
     key = lambda r: r["fhrsid"]
     assert sorted([r.asDict() for r in got], key=key) == sorted([r.asDict() for r in want], key=key)
+
+
+def test_polygon_of_many_points(spark):
+    n = 20_000
+    ring = ", ".join(f"{i / n:.6f} {(i * i % n) / n:.6f}" for i in range(n)) + ", 0.000000 0.000000"
+    got = spark.createDataFrame([(f"POLYGON (({ring}))",), (f"POLYGON (({ring}, x 1))",)], "wkt string")
+    parsed = [r.p for r in got.select(parse_polygon_wkt(F.col("wkt")).alias("p")).collect()]
+    assert (parsed[0].valid, parsed[0].n_points, parsed[1].valid) == (True, n + 1, False)

@@ -117,3 +117,51 @@ def test_streams_match_batch(spark, sf001):
     result = feed_stream.run_stream_ingest(spark, src, table, tables.index_pages(spark, sf001), f"{run}/ck2",
                                            f"{run}/applied", f"{run}/landed", 1)
     assert rows(result) == rows(ingest.feed_ingest_rows(spark, sf001))
+
+
+def test_refresh_survives_a_stop_at_any_write(spark, sf0001, monkeypatch):
+    """Stop the refresh at each of its file writes in turn; a restart always ends with all rows."""
+    est, ff, pages = tables.establishments(spark, sf0001), tables.feed_files(spark, sf0001), tables.index_pages(spark, sf0001)
+    want = rows(ingest.refresh(est, ff, pages, derive_points=True))
+    write = store._Fs.write_text
+    for stop in (1, 2):
+        path = fresh_path(spark, "refresh-stop")
+        store.write_establishments(est, path)
+        calls = []
+
+        def failing(self, name, text):
+            calls.append(name)
+            if len(calls) == stop:
+                raise OSError("stopped for the test")
+            write(self, name, text)
+
+        monkeypatch.setattr(store._Fs, "write_text", failing)
+        with pytest.raises(OSError):
+            store.refresh_in_place(spark, path, ff, pages)
+        monkeypatch.setattr(store._Fs, "write_text", write)
+        assert rows(store.read_establishments(spark, path)) == rows(est)
+        assert rows(store.refresh_in_place(spark, path, ff, pages)) == want
+        versions = store._Versions(spark, path).latest()[0]
+        assert rows(store.refresh_in_place(spark, path, ff, pages)) == want
+        assert store._Versions(spark, path).latest()[0] == versions
+
+
+def test_sink_keeps_empty_addresses_and_empty_tables(spark, sf0001):
+    est = tables.establishments(spark, sf0001)
+    path = fresh_path(spark, "sink-empty")
+    assert store.write_establishments(est.limit(0), path).count() == 0
+    odd = est.limit(2).withColumn("url", F.lit("")).unionByName(est.limit(1).withColumn("url", F.lit(None).cast("string")))
+    assert sorted(str(r.url) for r in store.write_establishments(odd, path).collect()) == ["", "", "None"]
+
+
+def test_ingest_reports_loads_and_rejects(spark, sf0001):
+    est, ff, pages = tables.establishments(spark, sf0001), tables.feed_files(spark, sf0001), tables.index_pages(spark, sf0001)
+    path = fresh_path(spark, "ingest-reports")
+    stored = store.ingest_feeds(est, ff, pages, path)
+    assert rows(stored) == rows(ingest.refresh(est, ff, pages, derive_points=True))
+    loads, rejected = spark.read.parquet(f"{path}.loads"), spark.read.parquet(f"{path}.rejected")
+    counts = {r.url: r["count"] for r in rejected.groupBy("url").count().collect()}
+    by_url = {r.url: r["count"] for r in stored.groupBy("url").count().collect()}
+    assert loads.count() > 0 and rejected.filter("reason is null").isEmpty()
+    for r in loads.collect():
+        assert (r.n_loaded, r.n_rejected) == (by_url.get(r.url, 0), counts.get(r.url, 0)) and r.n_loaded + r.n_rejected <= r.n_records
