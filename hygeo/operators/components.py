@@ -35,6 +35,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and checksum of a set of distinct edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """(node, root) for every node that appears in an edge; root is the component's least node.
 
@@ -43,12 +48,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     e = checkpoint(edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct())
     if e.isEmpty():
         return e.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    before = _fingerprint(e)
     for _ in range(MAX_ROUNDS):
-        nxt = checkpoint(_small_star(_large_star(e)))
-        diff = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), ["u", "v"], "full_outer")
-        e = nxt
-        if diff.filter(F.col("_n").isNull() | F.col("_o").isNull()).isEmpty():
+        e = checkpoint(_small_star(_large_star(e)))
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     stars = _both_ways(e).groupBy("u").agg(F.min("v").alias("root"))

@@ -69,13 +69,17 @@ def planar_distance_m(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
 def distance_join(anchors: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
     """Pairs within ``radius_m`` metres on the sphere (haversine), different ids, edges included.
 
-    The search box is derived from the radius and the anchor's latitude, so any radius works.
+    The search box is derived from the radius and the anchor's latitude, so any radius works. A
+    box that crosses longitude 180 is also searched on the other side of it.
     """
     dlat = math.degrees(radius_m / SPHERE_RADIUS_M) * (1 + 1e-9) + 1e-12
     phi_max = F.radians(F.least(F.abs(F.col("a_lat")) + dlat, F.lit(89.999999)))
     ratio = F.least(F.lit(1.0), F.lit(math.sin(radius_m / (2 * SPHERE_RADIUS_M))) / F.cos(phi_max))
     dlon = F.degrees(2 * F.asin(ratio)) * (1 + 1e-9) + 1e-12
     cell = max(DEFAULT_CELL_DEGREES, dlat)
-    pairs = box_candidates(anchors, others, dlon, F.lit(dlat), cell)
+    lon = F.col("a_lon")
+    sides = F.array_compact(F.array(lon, F.when(lon - dlon < -180, lon + 360), F.when(lon + dlon > 180, lon - 360)))
+    probes = anchors.withColumn("_dlon", dlon).withColumn("_side", F.explode(sides))
+    pairs = box_candidates(probes, others, F.col("_dlon"), F.lit(dlat), cell, p_lon="_side").drop("_side", "_dlon")
     pairs = pairs.withColumn("distance_m", haversine_m(F.col("a_lon"), F.col("a_lat"), F.col("b_lon"), F.col("b_lat")))
     return pairs.filter((F.col("a_id") != F.col("b_id")) & (F.col("distance_m") <= radius_m))

@@ -39,13 +39,9 @@ def snapped_grid_points(establishments: DataFrame, viewports: DataFrame, name: s
     With ``name`` the job covers one viewport (literal, pushed-down box); without it every
     valid viewport with a positive radius.
     """
+    if radius is not None:  # also for viewports without a stored radius
+        viewports = viewports.withColumn("radius_m", F.lit(int(radius)))
     gs = grid_size(viewports)
-    if radius is not None:
-        gs = gs.withColumn("radius_m", F.lit(int(radius)))
-        dx = haversine_m(F.col("corner_x"), F.col("corner_y"), F.col("xmax"), F.col("corner_y"))
-        dy = haversine_m(F.col("corner_x"), F.col("corner_y"), F.col("corner_x"), F.col("ymax"))
-        gs = gs.withColumn("x_cells", F.greatest(dx / (2 * F.col("radius_m")), F.lit(1.0)).cast("int")) \
-            .withColumn("y_cells", F.greatest(dy / (2 * F.col("radius_m")), F.lit(1.0)).cast("int"))
     est = establishments.select(*POINT_COLUMNS)
     if name is not None:
         row = gs.filter(F.col("name") == name).collect()

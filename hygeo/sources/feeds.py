@@ -45,8 +45,12 @@ DOCUMENT_SCHEMA = T.StructType([
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "ignoreSurroundingSpaces": "false"}
 
-# Name of the document's root element, after an optional declaration and comments.
-_ROOT_PATTERN = r"^\s*(?:<\?[^>]*\?>\s*)?(?:<!--[\s\S]*?-->\s*)*<([A-Za-z_][A-Za-z0-9_.:-]*)"
+# Comments, processing instructions and white space, which may stand around the root element.
+_MISC = r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)"
+# Name of the root element, after the prolog.
+_ROOT_PATTERN = (rf"^(?:{_MISC}|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?>)*+<([A-Za-z_][A-Za-z0-9_.:-]*+)")
+_END_PATTERN = rf"^\s*+>{_MISC}*+$"
+_EMPTY_ROOT_PATTERN = rf"{_ROOT_PATTERN}[^<>]*+(?<=/)>{_MISC}*+$"
 
 
 def distinct_files(feed_files: DataFrame) -> DataFrame:
@@ -55,10 +59,11 @@ def distinct_files(feed_files: DataFrame) -> DataFrame:
 
 
 def _closes_root(xml: Column) -> Column:
-    """The text after the root element is only white space (from_xml stops at the root's end)."""
+    """Whether nothing but comments, processing instructions and white space follows the root
+    element: ``from_xml`` judges a document only up to the root's end."""
     root = F.regexp_extract(xml, _ROOT_PATTERN, 1)
-    tail = F.regexp_replace(F.substring(xml, -4096, 4096), r"\s+$", "")
-    return (root != "") & (tail.endswith(F.concat(F.lit("</"), root, F.lit(">"))) | tail.endswith("/>"))
+    after = F.call_function("substring_index", xml, F.concat(F.lit("</"), root), F.lit(-1))
+    return (root != "") & (after.rlike(_END_PATTERN) | xml.rlike(_EMPTY_ROOT_PATTERN))
 
 
 def parsed_files(feed_files: DataFrame) -> DataFrame:

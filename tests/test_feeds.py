@@ -136,3 +136,14 @@ def test_rating_drift_brute_force(spark, sf001):
                      sum(gt(old[i], new[i]) for i in common), sum(new[i] == old[i] for i in common),
                      len(new.keys() - old.keys()), len(old.keys() - new.keys()))
     assert {u: tuple(r)[1:] for u, r in got.items()} == want and want
+
+
+def test_text_around_the_root_element(spark):
+    """Made-up documents: what may and may not stand before and after the root."""
+    empty = "<F><Establishments></Establishments></F>"
+    good = [empty + "<!-- end -->", empty.replace("</F>", "</F >"), "<?xml version='1.0'?><?style a?>" + empty,
+            "<!DOCTYPE F>" + empty, empty + " " * 5000, "<F/>", SAMPLE + "\n<?end?>\n"]
+    bad = [empty + "<x/>", empty + "x", "x" + empty, "<F><Establishments></F>", ""]
+    files = _files(spark, [(i, "u", 200, x) for i, x in enumerate(good + bad)])
+    wrong = {r.file_id for r in feeds.parse_errors(files).collect()}
+    assert wrong == set(range(len(good), len(good + bad)))

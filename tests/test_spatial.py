@@ -8,6 +8,7 @@ from hygeo.functions.geometry import haversine_m
 from hygeo.operators.hexgrid import SQRT3
 from hygeo.operators.ranks import global_row_number, grouped_row_number, quantile_bins
 from hygeo.plans import catchment, hexsites
+from hygeo.operators.joins import distance_join
 from hygeo.sources import tables
 
 
@@ -139,3 +140,19 @@ def test_compiled_polygon_test_equals_array_walk(spark, data_root, monkeypatch):
         if in_shell and not in_hole:
             want.add(r.id)
     assert {i for v, i in compiled if v == ring_id} == want
+
+
+def test_distance_join_across_longitude_180(spark):
+    a = spark.createDataFrame([(1, 179.999, 10.0), (2, -179.999, 10.0)], "a_id long, a_lon double, a_lat double")
+    b = spark.createDataFrame([(3, -179.9995, 10.0), (4, 179.9995, 10.0), (5, 179.0, 10.0)], "b_id long, b_lon double, b_lat double")
+    got = sorted((r.a_id, r.b_id) for r in distance_join(a, b, 500.0).collect())
+    assert got == [(1, 3), (1, 4), (2, 3), (2, 4)]
+
+
+def test_site_scores_use_the_given_radius(spark, sf0001):
+    """A viewport without a stored radius is scored once a radius is given."""
+    est, vps = tables.establishments(spark, sf0001), tables.viewports(spark, sf0001)
+    bare = vps.filter("name = 'metro'").withColumn("radius_m", F.lit(None).cast("int"))
+    models = tables.score_models(spark, sf0001)
+    want = hexsites.hex_site_scores(est, vps, models, viewport="metro", radius=150)
+    assert hexsites.hex_site_scores(est, bare, models, viewport="metro", radius=150).count() == want.count()
