@@ -30,7 +30,9 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 600_000
-BLOCK = 4 << 20
+#: Words encoded in one call; the tokenizer's result objects take about a kilobyte a word.
+ENCODED_WORDS = 4096
+BLOCK = 2 << 20
 
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -57,17 +59,18 @@ class Encoder:
         self.used = 0
 
     def _learn(self, keys: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        first, total = len(self.known) + 1, self.used + int(sizes.sum())
-        while total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(found) > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.used : total] = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=total - self.used)
-        self.ends[first : first + len(found)] = self.used + np.cumsum(sizes)
-        self.known.update(zip(keys, range(first, first + len(found))))
-        self.used = total
+        for low in range(0, len(words), ENCODED_WORDS):
+            found = [e.ids for e in self.tokenizer.encode_batch(words[low : low + ENCODED_WORDS], add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            first, total = len(self.known) + 1, self.used + int(sizes.sum())
+            while total > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            while first + len(found) > len(self.ends):
+                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            self.ids[self.used : total] = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=total - self.used)
+            self.ends[first : first + len(found)] = self.used + np.cumsum(sizes)
+            self.known.update(zip(keys[low : low + ENCODED_WORDS], range(first, first + len(found))))
+            self.used = total
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block back to back, and where each text starts; without closing ids."""

@@ -85,8 +85,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """Hash of each byte range [start, end) of data."""
     n = len(data)
-    size = 2 * BLOCK_BYTES if n < 2 * BLOCK_BYTES else n + 1
-    up, down = _powers(size)
+    up, down = _powers(max(2 * BLOCK_BYTES, 1 << n.bit_length()))
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(codes[data] * up[:n], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
