@@ -10,9 +10,11 @@ and looks up the place of each rank.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 600_000
 #: Words encoded in one call; the tokenizer's result objects take about a kilobyte a word.
 ENCODED_WORDS = 4096
+#: Words joined by line breaks into one text for the tokenizer, which costs less than a text a word.
+LINE_WORDS = 64
 BLOCK = 2 << 20
 
+#: Words that a line break parts from their neighbours without changing their ids.
+_SINGLE = re.compile(r" ?\S+")
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK[[ord(c) for c in ".,;:!?#*$%&|)"]] = True
@@ -50,6 +56,7 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.forget()
 
     def forget(self) -> None:
@@ -59,18 +66,32 @@ class Encoder:
         self.used = 0
 
     def _learn(self, keys: list[int], words: list[str]) -> None:
+        single = [_SINGLE.fullmatch(word) is not None for word in words]
         for low in range(0, len(words), ENCODED_WORDS):
-            found = [e.ids for e in self.tokenizer.encode_batch(words[low : low + ENCODED_WORDS], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            first, total = len(self.known) + 1, self.used + int(sizes.sum())
-            while total > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while first + len(found) > len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            self.ids[self.used : total] = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=total - self.used)
-            self.ends[first : first + len(found)] = self.used + np.cumsum(sizes)
-            self.known.update(zip(keys[low : low + ENCODED_WORDS], range(first, first + len(found))))
-            self.used = total
+            part = range(low, min(low + ENCODED_WORDS, len(words)))
+            alone = [i for i in part if not single[i]]
+            found = [e.ids for e in self._encode([words[i] for i in alone])]
+            self._remember([keys[i] for i in alone], np.fromiter(chain.from_iterable(found), dtype=np.uint32),
+                           np.fromiter(map(len, found), dtype=np.int64))
+            lined = [i for i in part if single[i]]
+            lines = ["\n".join([words[i] for i in lined[a : a + LINE_WORDS]]) + "\n" for a in range(0, len(lined), LINE_WORDS)]
+            ids = np.fromiter(chain.from_iterable(e.ids for e in self._encode(lines)), dtype=np.uint32)
+            breaks = np.flatnonzero(ids == self.newline)
+            self._remember([keys[i] for i in lined], ids[ids != self.newline], np.diff(breaks, prepend=-1) - 1)
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _remember(self, keys: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        first, total = len(self.known) + 1, self.used + len(ids)
+        while total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while first + len(keys) > len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.ids[self.used : total] = ids
+        self.ends[first : first + len(keys)] = self.used + np.cumsum(sizes)
+        self.known.update(zip(keys, range(first, first + len(keys))))
+        self.used = total
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block back to back, and where each text starts; without closing ids."""
@@ -82,8 +103,10 @@ class Encoder:
         joined = ~last & (gap > 1) & ((texts.data[words.end - 1] >= 0x80) | (texts.data[words.end - 1] < 0x20))
         # Letters and a mark after them are tokens apart, so "word" and "word," share their ids.
         marked = np.flatnonzero(_LETTER[texts.data[:-1]] & _MARK[texts.data[1:]]) + 1
-        end = np.unique(np.concatenate([
-            np.where(last, texts.ends[words.row], words.end)[~joined], texts.ends[texts.ends > texts.starts], marked]))
+        cut = np.zeros(len(texts.data) + 1, dtype=bool)
+        for ends in (np.where(last, texts.ends[words.row], words.end)[~joined], texts.ends[texts.ends > texts.starts], marked):
+            cut[ends] = True
+        end = np.flatnonzero(cut)
         row = np.searchsorted(texts.ends, end - 1, side="right")
         start = np.append(0, end[:-1])
         if not len(end):
