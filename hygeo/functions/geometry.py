@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hygeo.functions.text import strip_ws
-from hygeo.schema import MERCATOR_RADIUS_M, SPHERE_RADIUS_M
+from hygeo.schema import MERCATOR_RADIUS_M, METRES_PER_DEGREE, SPHERE_RADIUS_M
 
 # Polygon WKT grammar: keyword in any case, one or more rings of "x y" pairs of plain decimals.
 # The outline, with each ring reduced to "()", and each point are matched on their own, so the
@@ -64,16 +64,26 @@ def envelope(shape: Column) -> Column:
                     F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"))
 
 
+def _ring_sum(ring: Column, term) -> Column:
+    """|sum of ``term(a, b)``| over consecutive points of a closed ring."""
+    n_edges = F.greatest(F.size(ring) - 1, F.lit(0))
+    return F.abs(F.aggregate(F.sequence(F.lit(0), n_edges), F.lit(0.0), lambda acc, i: F.when(
+        i < n_edges, acc + term(F.get(ring, i), F.get(ring, i + 1))).otherwise(acc)))
+
+
 def _ring_measure(ring: Column) -> Column:
     """|sum of (lambda2 - lambda1)(sin phi1 + sin phi2)/2| over consecutive points, radians."""
-    def step(acc, i):
-        a = F.get(ring, i)
-        b = F.get(ring, i + 1)
-        return acc + (F.radians(b["x"]) - F.radians(a["x"])) * (
-            F.sin(F.radians(a["y"])) + F.sin(F.radians(b["y"]))) / 2
-    n_edges = F.greatest(F.size(ring) - 1, F.lit(0))
-    return F.abs(F.aggregate(F.sequence(F.lit(0), n_edges), F.lit(0.0),
-                             lambda acc, i: F.when(i < n_edges, step(acc, i)).otherwise(acc)))
+    return _ring_sum(ring, lambda a, b: (F.radians(b["x"]) - F.radians(a["x"])) * (
+        F.sin(F.radians(a["y"])) + F.sin(F.radians(b["y"]))) / 2)
+
+
+def plane_area(shape: Column) -> Column:
+    """Area in the plane of the coordinates, in their unit squared: the shell's minus its holes'."""
+    def ring_area(ring):
+        y0 = F.get(ring, 0)["y"]
+        return _ring_sum(ring, lambda a, b: (b["x"] - a["x"]) * ((a["y"] - y0) + (b["y"] - y0)) / 2)
+    areas = F.transform(shape, ring_area)
+    return F.get(areas, 0) - F.aggregate(F.slice(areas, 2, F.size(areas)), F.lit(0.0), lambda acc, m: acc + m)
 
 
 def geodesic_area_km2(shape: Column) -> Column:
@@ -211,16 +221,45 @@ def shape_to_degrees(shape: Column) -> Column:
     return F.transform(shape, lambda r: F.transform(r, lambda p: point(mercator_lon(p["x"]), mercator_lat(p["y"]))))
 
 
-# Coordinate systems a geometry column can be tagged with (stored in the column's metadata).
+# Coordinate systems of tagged shapes.
 SRID_PLANE = 1000004326  # longitude/latitude measured as a flat plane
 SRID_SPHERE = 4326        # longitude/latitude on the round earth
 SRID_MERCATOR = 3857      # Web Mercator metres
+#: Latitude, in degrees, from which Web Mercator is not defined here.
+MERCATOR_LIMIT = 85.06
+
+
+def with_srid(shape: Column, srid: int | None) -> Column:
+    """A polygon that carries its coordinate system: ``struct<srid, rings>``. No coordinate moves."""
+    return F.struct(F.lit(srid).cast("int").alias("srid"), shape.alias("rings"))
+
+
+def _refuse(text: str, srid: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(text), F.coalesce(srid.cast("string"), F.lit("none"))))
+
+
+def tagged_to_mercator(tagged: Column) -> Column:
+    """A tagged shape in degrees, projected to Web Mercator; its rings are null when a vertex lies
+    at or beyond the projection's latitude limit."""
+    rings, srid = tagged["rings"], tagged["srid"]
+    fits = F.forall(shape_points(rings), lambda p: F.abs(p["y"]) < MERCATOR_LIMIT)
+    moved = F.when(srid.isin(SRID_PLANE, SRID_SPHERE), F.when(fits, shape_to_mercator(rings))) \
+        .otherwise(_refuse("cannot project from coordinate system ", srid))
+    return with_srid(moved, SRID_MERCATOR)
 
 
-def with_srid(df, col: str, srid: int):
-    """Tag a geometry column with its coordinate system without moving any coordinate."""
-    return df.withMetadata(col, {**df.schema[col].metadata, "srid": int(srid)})
+def tagged_area_km2(tagged: Column) -> Column:
+    """Area in square kilometres as the shape's coordinate system measures it. A missing or unknown
+    system raises an error."""
+    rings, srid = tagged["rings"], tagged["srid"]
+    return (F.when(srid == SRID_SPHERE, geodesic_area_km2(rings))
+            .when(srid == SRID_PLANE, plane_area(rings) * (METRES_PER_DEGREE / 1000) ** 2)
+            .when(srid == SRID_MERCATOR, plane_area(rings) / 1e6)
+            .otherwise(_refuse("cannot measure in coordinate system ", srid)))
 
 
-def srid_of(df, col: str) -> int | None:
-    return df.schema[col].metadata.get("srid")
+def tagged_area_ratio(a: Column, b: Column) -> Column:
+    """Area of ``a`` as a share of ``b``'s. Shapes of different coordinate systems raise an error."""
+    same = a["srid"].eqNullSafe(b["srid"])
+    return F.when(same, tagged_area_km2(a) / tagged_area_km2(b)) \
+        .otherwise(_refuse("shapes differ in coordinate system: ", F.concat_ws(" and ", a["srid"], b["srid"])))

@@ -53,29 +53,46 @@ def chosen_files(feed_files: DataFrame, pages: DataFrame | None, usable: DataFra
 
 
 def incoming_records(feed_files: DataFrame, chosen: DataFrame, usable: DataFrame | None = None) -> DataFrame:
-    """Validated flattened records of the chosen files (``reason`` null when valid)."""
+    """Validated flattened records of the chosen files (``reason`` null when valid), with the raw
+    text of their id in ``fhrsid``."""
     files = usable if usable is not None else feeds.usable_files(feed_files)
     files = files.join(chosen.select("file_id"), "file_id", "left_semi")
-    return validate_records(feeds.flatten_records(feeds.scan_records(files)))
+    return validate_records(feeds.flatten_records(feeds.scan_records(files), "fhrsid"))
 
 
-def merge_sources(current: DataFrame, chosen: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept stored rows, winning incoming rows) of a source-by-source replacement.
+def _kept_rows(current: DataFrame, chosen: DataFrame) -> DataFrame:
+    return current.join(chosen.select("url"), "url", "left_anti")
+
+
+def _ranked_claims(kept: DataFrame, incoming: DataFrame) -> DataFrame:
+    """file_id, pos, place, held_by_kept of every valid incoming record.
 
     One shuffle on ``id`` ranks every claimant of an id: a kept stored row first, then valid
-    incoming records by url. Only the first claimant survives.
+    incoming records by url. Only the first claimant enters the table.
     """
-    refreshed = chosen.select("url")
-    kept = current.join(refreshed, "url", "left_anti")
-    kept_ids = kept.select("id", F.lit(0).alias("_prio"), F.lit(None).cast("string").alias("_url"))
-    valid = incoming.filter(F.col("reason").isNull())
-    claims = valid.select("id", F.lit(1).alias("_prio"), F.col("url").alias("_url"), "file_id", "pos")
-    ranked = kept_ids.withColumn("file_id", F.lit(None).cast("long")).withColumn("pos", F.lit(None).cast("int")) \
-        .unionByName(claims)
-    w = Window.partitionBy("id").orderBy("_prio", "_url")
-    winners = (ranked.withColumn("_rk", F.row_number().over(w))
-               .filter((F.col("_rk") == 1) & (F.col("_prio") == 1)).select("file_id", "pos"))
-    won = valid.join(winners, ["file_id", "pos"], "left_semi")
+    claims = incoming.filter(F.col("reason").isNull()).select("id", F.lit(1).alias("_prio"), "url", "file_id", "pos")
+    holders = kept.select("id", F.lit(0).alias("_prio"))
+    by_id = Window.partitionBy("id").orderBy("_prio", "url")
+    ranked = holders.unionByName(claims, allowMissingColumns=True).select(
+        "*", F.row_number().over(by_id).alias("place"), (F.first("_prio").over(by_id) == 0).alias("held_by_kept"))
+    return ranked.filter(F.col("_prio") == 1).select("file_id", "pos", "place", "held_by_kept")
+
+
+def quarantined_records(current: DataFrame, chosen: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every incoming record that a load leaves out of the table, with the reason: a failed check,
+    'held_by_kept_source' when a kept stored row has its id, or 'held_by_lower_url' when a valid
+    record of a source with a lower url has it."""
+    lost = _ranked_claims(_kept_rows(current, chosen), incoming).filter("place > 1").select(
+        "file_id", "pos", F.when(F.col("held_by_kept"), "held_by_kept_source").otherwise("held_by_lower_url").alias("holder"))
+    out = incoming.join(lost, ["file_id", "pos"], "left").withColumn("reason", F.coalesce("reason", "holder"))
+    return out.filter(F.col("reason").isNotNull()).select("file_id", "pos", "url", "fhrsid", "business_name", "reason")
+
+
+def merge_sources(current: DataFrame, chosen: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept stored rows, winning incoming rows) of a source-by-source replacement."""
+    kept = _kept_rows(current, chosen)
+    winners = _ranked_claims(kept, incoming).filter((F.col("place") == 1) & ~F.col("held_by_kept"))
+    won = incoming.join(winners.select("file_id", "pos"), ["file_id", "pos"], "left_semi")
     return kept.select(*ESTABLISHMENT_COLUMNS), won.select(*ESTABLISHMENT_COLUMNS)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygeo.functions.geometry import haversine_m
+from hygeo.functions.geometry import (SRID_PLANE, SRID_SPHERE, haversine_m, tagged_area_km2, tagged_to_mercator,
+                                     with_srid)
 from hygeo.functions.text import name_starts_with
 from hygeo.operators.viewports import (join_points_to_boxes, parse_viewports, points_in_viewports,
                                        valid_viewports)
@@ -24,6 +25,16 @@ def viewport_area(viewports: DataFrame) -> DataFrame:
     return valid_viewports(viewports).select("viewport_id", "area_km2")
 
 
+def viewport_area_by_srid(viewports: DataFrame) -> DataFrame:
+    """Each valid viewport's area on the flat plane of degrees, on the round earth and in Web
+    Mercator, to show how far flat measurements stray. Null beyond Web Mercator's latitudes."""
+    shape = F.col("shape")
+    tagged = F.array(with_srid(shape, SRID_PLANE), with_srid(shape, SRID_SPHERE),
+                     tagged_to_mercator(with_srid(shape, SRID_SPHERE)))
+    rows = parse_viewports(viewports).filter("valid").select("viewport_id", F.explode(tagged).alias("tagged"))
+    return rows.select("viewport_id", "tagged.srid", tagged_area_km2(F.col("tagged")).alias("area_km2"))
+
+
 def bbox_filter(viewports: DataFrame, establishments: DataFrame) -> DataFrame:
     """(viewport, business) pairs with the business's coordinates inside the envelope, edges included."""
     boxes = viewport_envelope(viewports)
@@ -83,6 +94,10 @@ def viewport_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return viewport_area(tables.viewports(spark, base_dir))
 
 
+def viewport_area_by_srid_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return viewport_area_by_srid(tables.viewports(spark, base_dir))
+
+
 def bbox_filter_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bbox_filter(tables.viewports(spark, base_dir), tables.establishments(spark, base_dir))
 

@@ -129,8 +129,9 @@ def scan_records(files: DataFrame) -> DataFrame:
     return exploded.select("file_id", "url", "fetched_at", (F.col("_p") + 1).cast("int").alias("pos"), *leaves)
 
 
-def flatten_records(scanned: DataFrame) -> DataFrame:
-    """Typed establishment rows with lenient numbers and the location and score gates."""
+def flatten_records(scanned: DataFrame, *also: str) -> DataFrame:
+    """Typed establishment rows with lenient numbers and the location and score gates, and the
+    scanned columns named in ``also``."""
     lon = lenient_decimal(F.col("longitude_text"))
     lat = lenient_decimal(F.col("latitude_text"))
     has_loc = lon.isNotNull() & lat.isNotNull()
@@ -147,7 +148,7 @@ def flatten_records(scanned: DataFrame) -> DataFrame:
         F.when(gate, lenient_int(F.col("structural_text"), short)).alias("score_structural"),
         F.when(gate, lenient_int(F.col("management_text"), short)).alias("score_management"),
         "url",
-        F.when(has_loc, point(lon, lat)).alias("pt"),
+        F.when(has_loc, point(lon, lat)).alias("pt"), *also,
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["establishments", "feed_files", "index_pages", "viewports", "score_models"]
+TABLES = ["establishments", "feed_files", "index_pages", "index_fetches", "viewports", "score_models"]
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,10 @@ def index_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "index_pages")
 
 
+def index_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "index_fetches")
+
+
 def viewports(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "viewports")
 

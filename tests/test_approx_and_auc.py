@@ -70,3 +70,11 @@ def test_auc_equals_brute_force(spark, sf001):
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert got[name].n_cells == len(scored) and got[name].n_positive == len(pos)
         assert abs(got[name].auc - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_approximate_quintiles_split_equal_densities(spark):
+    for densities in ([7.0] * 50, [1.0] * 5 + [2.0] * 30 + [3.0] * 15, [1.0] * 23 + [None] * 27):
+        rows = spark.createDataFrame(list(enumerate(densities, 1)), "id long, kpi_per_km2 double")
+        got = {r.id: r.bin_num for r in clusters.approx_density_bins(rows).collect()}
+        for i in got:
+            assert got[i] in {(max(i - 1, 1) - 1) // 10 + 1, (i - 1) // 10 + 1, (min(i + 1, 50) - 1) // 10 + 1}

@@ -4,8 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from hygeo.functions.geometry import (SRID_SPHERE, parse_point_wkt, parse_polygon_wkt, polygon_to_wkt,
-                                      shape_to_degrees, shape_to_mercator, srid_of, with_srid)
+from hygeo.functions.geometry import (SRID_PLANE, SRID_SPHERE, parse_point_wkt, parse_polygon_wkt, polygon_to_wkt,
+                                      shape_to_degrees, shape_to_mercator, tagged_area_km2, tagged_area_ratio,
+                                      with_srid)
 from hygeo.sources import feeds
 from tests.test_feeds import SAMPLE, _files
 
@@ -22,8 +23,13 @@ def test_point_wkt_and_round_trips(spark):
     for ra, rb in zip(trip.a, trip.b):
         for pa, pb in zip(ra, rb):
             assert pa.x == pytest.approx(pb.x, abs=1e-9) and pa.y == pytest.approx(pb.y, abs=1e-9)
-    tagged = with_srid(poly.select(shape.alias("s")), "s", SRID_SPHERE)
-    assert srid_of(tagged, "s") == SRID_SPHERE and tagged.first().s == trip.a
+    tagged = with_srid(shape, SRID_SPHERE)
+    assert poly.select(tagged.alias("s")).first().s.rings == trip.a
+    assert poly.select(tagged_area_ratio(tagged, tagged)).first()[0] == pytest.approx(1)
+    for refused in (tagged_area_km2(with_srid(shape, None)), tagged_area_km2(with_srid(shape, 27700)),
+                    tagged_area_ratio(tagged, with_srid(shape, SRID_PLANE))):
+        with pytest.raises(Exception, match="coordinate system"):
+            poly.select(refused).collect()
 
 
 def test_landed_files_match_table_scan(spark):
