@@ -5,6 +5,8 @@ sides are reduced to templates: numbers, names and units become typed placeholde
 case without marks. Windows of five template words are joined by hash, and a document holds a
 question if most of the question's windows are found in it. Where windows have placeholders, their
 values must also agree: one value of the question always stands for the same value of the document.
+A document may hold a question several times with other values each time, so values are compared
+within one occurrence.
 
 Everything runs as DataFrame and SQL functions.
 """
@@ -65,20 +67,52 @@ def _windows(words: str) -> Column:
 
 
 def _slots(df: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, window, at, value) for each placeholder in each window of a table with text."""
+    """(keys, window, at, place, value) for each placeholder in each window of a table with text;
+    ``at`` is its place in the window and ``place`` that in the text."""
     words = df.select(*keys, template_words(F.col("text")).alias("t"), plain_words(F.col("text")).alias("w"))
     slots = F.transform(_windows("t"), lambda h, i: F.struct(h.alias("window"), F.filter(F.transform(
-        F.slice(F.arrays_zip("t", "w"), i + 1, WINDOW), lambda x, k: F.struct(k.alias("at"), x["t"].alias("t"), F.lower(x["w"]).alias("value"))),
+        F.slice(F.arrays_zip("t", "w"), i + 1, WINDOW), lambda x, k: F.struct(k.alias("at"), (i + k).alias("place"), x["t"].alias("t"), F.lower(x["w"]).alias("value"))),
         lambda x: x["t"].startswith("#")).alias("slots")))
     return (words.select(*keys, F.explode(slots).alias("s")).select(*keys, "s.window", F.explode("s.slots").alias("p"))
-            .select(*keys, "window", "p.at", F.regexp_replace("p.value", r"[.,;:!?)]+$", "").alias("value")))
+            .select(*keys, "window", "p.at", "p.place", F.regexp_replace("p.value", r"[.,;:!?)]+$", "").alias("value")))
+
+
+def _agreement(matches: DataFrame) -> DataFrame:
+    """(doc_id, item_id, slots) of pairs with an occurrence whose values agree.
+
+    ``matches`` has a row for each placeholder of a question (place, asked) that a window finds in a
+    document (there, value); ``length`` is the question's number of words. The words of one
+    occurrence keep their distance from those of the question, so matches are gathered by this
+    offset: exactly, for a copy with the same number of words; by neighbouring offsets, for one with
+    words put in or left out; and over the whole document, for one in distant pieces. In each
+    gathering a placeholder stands for the match nearest to the most frequent offset.
+    """
+    pair, offset = ["doc_id", "item_id"], F.col("there") - F.col("place")
+    band = F.floor(offset / F.col("length"))
+    gathered = (matches.groupBy(*pair, "length", "place", "asked", "there", "value").agg(F.count(F.lit(1)).alias("times"))
+                .withColumn("offset", offset)
+                .withColumn("part", F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in (
+                    ("same", offset), ("near", band), ("near", band - 1), ("all", F.lit(0)))]))))
+    part = [*pair, "part"]
+    common = F.struct(F.sum("times").over(Window.partitionBy(*part, "offset")).alias("times"), (-F.col("offset")).alias("back"))
+    nearest = Window.partitionBy(*part, "place").orderBy(F.abs(F.col("offset") + F.col("common.back")), "offset")
+    most = Window.partitionBy(*part, "asked").orderBy(F.desc("times"), "value")
+    parts = (gathered.withColumn("common", common).withColumn("common", F.max("common").over(Window.partitionBy(*part)))
+             .withColumn("nearest", F.row_number().over(nearest)).filter("nearest = 1")
+             .groupBy(*part, "asked", "value").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("places"))
+             .withColumn("first", F.row_number().over(most) == 1)
+             .groupBy(*part).agg(F.sum("times").alias("slots"), F.sum(F.when(F.col("first"), F.col("times"))).alias("same"),
+                                 F.sum("places").alias("places"))
+             .withColumn("found", F.max("places").over(Window.partitionBy(*pair))))
+    return (parts.filter((F.col("places") >= MIN_SHARE * F.col("found")) & (F.col("same") >= MIN_CONSISTENT * F.col("slots")))
+            .groupBy(*pair).agg(F.max("slots").alias("slots")))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Questions of benchmark (item_id, text) found in documents (doc_id, text).
 
     Returns one row per pair: doc_id, item_id, share (of the question's distinct windows) and
-    slots (number of placeholder values compared). Texts that are null or shorter than a window,
+    slots (number of placeholder values compared in one occurrence). Texts that are null or shorter than a window,
     and rows without an id, hold and leak nothing. Repeated questions are reported by their
     smallest item_id.
     """
@@ -105,13 +139,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Compare placeholder values, in the texts of pairs that have any.
     opened = pairs.filter("open").select("doc_id", "item_id")
     theirs = _slots(rows.join(_sized(opened.select("doc_id").distinct()), "doc_id"), ["doc_id"]).join(opened, "doc_id")
-    ours = _slots(items, ["item_id"]).withColumnRenamed("value", "asked")
-    most = Window.partitionBy("doc_id", "item_id", "asked").orderBy(F.desc("times"), "value")
-    agreed = (theirs.join(_sized(ours), ["item_id", "window", "at"]).groupBy("doc_id", "item_id", "asked", "value")
-              .agg(F.count(F.lit(1)).alias("times")).withColumn("first", F.row_number().over(most) == 1)
-              .groupBy("doc_id", "item_id").agg(F.sum("times").alias("slots"), F.sum(F.when(F.col("first"), F.col("times"))).alias("same")))
-    return (pairs.join(agreed, ["doc_id", "item_id"], "left")
-            .filter(F.col("slots").isNull() | (F.col("same") >= MIN_CONSISTENT * F.col("slots")))
+    ours = _slots(items.withColumn("length", F.size(plain_words(F.col("text")))), ["item_id", "length"]).withColumnRenamed("value", "asked")
+    agreed = _agreement(theirs.withColumnRenamed("place", "there").join(_sized(ours), ["item_id", "window", "at"]))
+    return (pairs.join(agreed, ["doc_id", "item_id"], "left").filter("not open or slots is not null")
             .select("doc_id", "item_id", "share", F.coalesce("slots", F.lit(0)).cast("long").alias("slots")))
 
 

@@ -179,6 +179,20 @@ def test_leaks_with_other_values(spark, nothing):
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_repeated_windows(spark):
+    """Made-up questions: copies and variants count one by one, and values must agree in one of them."""
+    numbers = "What is the mean of the numbers 3, 5, 7, 9, 11, 13, 15?"
+    train = "A train leaves the station at 60 mph and travels for 5 hours before the guard counts 60 people on it."
+    first, second = train.replace("60", "45").replace("5 hours", "7 hours"), train.replace("60", "80").replace("5 hours", "9 hours")
+    rows = spark.createDataFrame([
+        (1, numbers), (2, train + " " + first), (3, first + " Then another one. " + second), (4, train.replace("60 mph", "45 mph")),
+        (5, first.replace("travels for", "travels on and on for") + " " + second.replace("travels for", "then travels for"))],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, numbers), (2, train)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, benchmark).collect()}
+    assert found == {(1, 1), (2, 2), (3, 2), (5, 2)}
+
+
 def test_page_text(spark):
     """Made-up pages: the article without menu, advert, form, script and comments."""
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a><a>News</a></nav><article><h1>A &amp; b</h1>"
