@@ -42,14 +42,15 @@ def link_parts(parts: DataFrame) -> DataFrame:
     """Opaque strings and identifiers that belong to a credential: an opaque string with a
     complementary part within LINK_CHARS characters, and the identifiers beside such strings."""
     bucket = F.floor(F.col("start") / LINK_CHARS)
-    secrets = parts.filter(F.col("kind").isin("opaque", "assign", "hex")).select("row", "start", "end", "kind", bucket.alias("bucket"))
+    secrets = (parts.filter(F.col("kind").isin("opaque", "assign", "hex"))
+               .select("row", "start", "end", "kind", F.explode(F.sequence(bucket, F.floor(F.col("end") / LINK_CHARS))).alias("bucket")))
     others = (parts.filter(F.col("kind").isin(COMPLEMENTS))
               .select(F.col("row").alias("other_row"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
                       F.col("kind").alias("other_kind"), F.explode(F.sequence(bucket - 1, F.floor(F.col("end") / LINK_CHARS) + 1)).alias("near")))
     close = ((F.col("row") == F.col("other_row")) & (F.col("bucket") == F.col("near"))
              & (F.col("other_start") < F.col("end") + LINK_CHARS) & (F.col("start") < F.col("other_end") + LINK_CHARS)
              & ((F.col("other_end") <= F.col("start")) | (F.col("end") <= F.col("other_start"))))
-    linked = secrets.filter("kind = 'opaque'").join(others, close, "left_semi").select("row", "start", "end", "kind")
+    linked = secrets.filter("kind = 'opaque'").join(others, close, "left_semi").select("row", "start", "end", "kind").distinct()
     named = (others.filter("other_kind = 'identifier'").join(secrets, close, "left_semi")
              .select(F.col("other_row").alias("row"), F.col("other_start").alias("start"), F.col("other_end").alias("end"),
                      F.col("other_kind").alias("kind")).distinct())

@@ -167,6 +167,14 @@ def test_personal_data_and_secrets(spark, nothing):
     assert secret_scan.find_secrets(nothing).count() == 0
 
 
+def test_secrets_link_wherever_they_stand(spark):
+    """A made-up key 160 characters before its identifier is found at every place in a text."""
+    key = "Zk3jf9ALwq8sPdo20fjeKx" * 4
+    rows = [(i, "." * i + " " + k + " " + "." * 158 + " user=alice") for i in range(0, 200, 10) for k in (key, key * 5)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [[s.kind for s in r.spans] for r in found] == [["opaque", "identifier"]] * len(rows)
+
+
 def test_leaks_with_other_values(spark, nothing):
     """A made-up question with its numbers and names replaced is found; an unrelated text is not."""
     question = "A train leaves Chicago at 60 mph and travels for 5 hours before Bob counts 60 people on it."
