@@ -31,7 +31,8 @@ UNKNOWN_WORD, UNKNOWN_TAG = 0.5, -0.7
 #: Elements whose text is never part of an article.
 ASIDE_TAGS = frozenset("nav header footer aside form button select textarea script style noscript template iframe "
                        "svg head title menu dialog".split())
-#: Words in an element's class, id or role that mark text beside the article.
+#: Words in an element's class, id or role that mark text beside the article. Inside an article only
+#: whole names count: an "article-header" belongs to it.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner comment comments cookie cookies consent footer "
                         "header menu nav navigation newsletter notice popup promo related share sidebar social sponsor "
                         "sponsored subscribe widget".split())
@@ -45,47 +46,82 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
 class PageTokens(HTMLParser):
-    """Reads a page into tokens: [weight key, words, text, in an article, beside the article]."""
+    """Reads a page into tokens: [weight key, words, text, in an article, beside the article].
+
+    Whether an element lies beside the article is settled at the end of the page, when its content
+    is known: a wrapper such as "content has-sidebar" around the article is none.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.tokens: list[tuple[str, int, str, bool, bool]] = []
+        self.open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+        #: Of each element: tag, the element around it, and whether its tag or names mark an aside.
+        self.elements: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.found: list[tuple[str, int, str, bool, int]] = []
         self.feed(html)
         self.close()
-
-    def _tag(self, key: str, aside: bool = False) -> None:
-        _, _, article, beside = self.open[-1]
+        beside = self._beside()
+        self.tokens = [(key, words, text, article, beside[at]) for key, words, text, article, at in self.found]
+
+    def _beside(self) -> list[bool]:
+        """Whether each element lies beside the article."""
+        elements = self.elements
+        hidden, words = [False] * len(elements), [0] * len(elements)
+        for i, (_, around, by_tag, _) in enumerate(elements):
+            hidden[i] = hidden[around] or by_tag
+        for _, count, _, _, at in self.found:
+            words[at] += 0 if hidden[at] else count
+        for i in range(len(elements) - 1, 0, -1):
+            words[elements[i][1]] += words[i]
+        # The longest article, or else the main element; other articles may be comments or teasers.
+        marked = max((i for i, e in enumerate(elements) if e[0] in ("article", "main")),
+                     key=lambda i: (elements[i][0] == "article", words[i], -i), default=0)
+        holds = set()
+        labelled = elements[marked][0] == "article"
+        while marked:
+            holds.add(marked)
+            marked = elements[marked][1]
+        beside = [False] * len(elements)
+        for i, (_, around, by_tag, by_name) in enumerate(elements):
+            most = not labelled and 2 * words[i] > words[0]
+            beside[i] = beside[around] or by_tag or (by_name and i not in holds and not most)
+        return beside
+
+    def _tag(self, key: str, at: int) -> None:
         space = "" if key.strip("</>") in INLINE_TAGS else " "
-        self.tokens.append((key, 0, space, article, beside or aside))
+        self.found.append((key, 0, space, self.open[-1][2], at))
 
     def handle_starttag(self, tag, attrs):
         if tag in SELF_CLOSING and self.open[-1][0] == tag:
             self.open.pop()
         if tag in VOID_TAGS:
-            return self._tag(f"<{tag}>")
+            return self._tag(f"<{tag}>", self.open[-1][3])
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        _, _, article, beside = self.open[-1]
+        _, _, article, around = self.open[-1]
         # A page's own header lies beside the article; an article's header holds its heading.
-        aside = (tag in ASIDE_TAGS and not (tag == "header" and article)) or (
-            tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)))
-        self._tag(f"<{tag}>", aside)
-        self.open.append((tag, f"{tag}.{names}" if names else tag, article or tag == "article", beside or aside))
+        by_tag = tag in ASIDE_TAGS and tag != "form" and not (tag == "header" and article)
+        # Some pages stand in a form as a whole, so that a form is judged by its content like a name.
+        by_name = tag == "form" or tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(
+            names.split() if article else re.split(r"[^a-z0-9]+", names))
+        at = len(self.elements)
+        self.elements.append((tag, around, by_tag, by_name))
+        self._tag(f"<{tag}>", at)
+        self.open.append((tag, f"{tag}.{names}" if names else tag, article or tag == "article", at))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        aside = self.open[-1][3]
+        at = self.open[-1][3]
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 del self.open[depth:]
                 break
-        self._tag(f"</{tag}>", aside)
+        self._tag(f"</{tag}>", at)
 
     def handle_data(self, data):
-        _, key, article, beside = self.open[-1]
-        self.tokens.append((key, len(data.split()), data, article, beside))
+        _, key, article, at = self.open[-1]
+        self.found.append((key, len(data.split()), data, article, at))
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:

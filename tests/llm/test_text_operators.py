@@ -210,3 +210,15 @@ def test_page_text(spark):
     got = {r.page_id: r for r in html_text.extract_main_text(rows, html_text.learn_weights(rows)).collect()}
     assert got[1].text == "A & b First paragraph is here. Second one follows. Third."
     assert got[2].text == got[3].text == "" and got[1].n_chars == len(got[1].text)
+
+
+def test_wrappers_named_like_asides():
+    """Made-up pages whose layout wrappers carry names such as has-sidebar."""
+    text = "The old bridge was built by the people of the town."
+    side = "<div class='sidebar'>Buy now</div>"
+    for page in (f"<div class='content has-sidebar'><article><h1 class='article-header'>How the town got its bridge</h1><p>{text}</p></article>{side}</div>",
+                 f"<div id='page' class='with-menu'><h1>How the town got its bridge</h1><p>{text}</p>{side}</div>",
+                 f"<main><div class='has-sidebar'><h1>How the town got its bridge</h1><p>{text}</p>{side}</div></main>"):
+        assert html_text.main_text(f"<html><body>{page}</body></html>", {}) == "How the town got its bridge " + text
+    comments = "<div class='comments-area'><article class='comment'>Nice post</article></div>"
+    assert html_text.main_text(f"<article><p>{text}</p></article>{comments}", {}) == text
