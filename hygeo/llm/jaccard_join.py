@@ -3,10 +3,12 @@
 Almost every two texts are at distance 1, where no pivot can tell them apart, so the join works in
 two steps:
 
-1. Signatures gather the texts that could link. A set's shingles are dealt into k parts by hash.
-   Two linked sets differ in fewer than k shingles, so at least one part is equal in both: texts
-   that share no part cannot link. k follows the set size, and a set is dealt once with its own
-   size class and once with the class below, which covers every pair of sizes that can link.
+1. Signatures gather the texts that could link. A set's shingles are dealt into parts by hash. If a
+   set fills more parts than two linked sets can differ in shingles, at least one filled part is
+   equal in both: texts that share no part cannot link. The few sets that fill too few parts also
+   show their first shingles in hash order, of which two linked sets share one. The number of parts
+   follows the set size, and a set is dealt once with its own size class and once with the class
+   below, which covers every pair of sizes that can link.
 2. Inside each gathered region the metric join runs: pivots create Voronoi regions, each text is
    replicated to the regions whose pivot is within twice the threshold of its nearest one
    (triangle inequality), and the regions join recursively. Regions that pivots cannot divide are
@@ -68,52 +70,60 @@ def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
 
 
 @lru_cache(maxsize=8)
-def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """First size of each class, and the number of parts that its pairs need. Sizes that can link
-    lie in one class or in two neighbouring ones."""
+def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last size of each class, and the number of parts that its sets are dealt into.
+    Sizes that can link lie in one class or in two neighbouring ones."""
     starts = [1]
     while starts[-1] < 2**40:
         starts.append(starts[-1] * 100 // percent + 1)
     starts = np.array(starts)
-    # The smaller set of a pair has at most `last` shingles; the sets then differ in at most
-    # last * (100 - percent) / percent of them.
     last = starts[1:] - 1
-    return starts[:-1], last * (100 - percent) // percent + 1
+    differ = _most_different(last, percent)
+    parts = differ + 1
+    for _ in range(4):
+        # Some parts stay empty by chance: their mean number and four deviations are added.
+        empty = parts * np.exp(-last / parts)
+        parts = differ + 1 + (empty + 4 * np.sqrt(empty)).astype(np.int64)
+    return starts[:-1], last, parts
 
 
-def _part_keys(row: np.ndarray, h: np.ndarray, parts: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash of each part of each set: (hashes, shingles in each, first part of each set)."""
+def _most_different(smaller: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles at most that only one of two linked sets has, by the size of the smaller set."""
+    return smaller * (100 - percent) // percent
+
+
+def _part_keys(row: np.ndarray, h: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each part of each set, and the number of shingles in it."""
     base = np.concatenate([[0], np.cumsum(parts)])
-    h = mix(h + np.uint64(salt))
+    h = mix(h + np.uint64(1))
     place = base[row] + ((h >> np.uint64(33)) % parts[row].astype(np.uint64)).astype(np.int64)
     sums = np.zeros(base[-1], dtype=np.uint64)
     np.add.at(sums, place, mix(h))
     number = np.arange(base[-1]) - np.repeat(base[:-1], parts)
-    return mix(sums + number.astype(np.uint64)), np.bincount(place, minlength=base[-1]), base
+    return mix(sums + number.astype(np.uint64)), np.bincount(place, minlength=base[-1])
 
 
 def signatures(row: np.ndarray, h: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) pairs such that any two linked sets share a key."""
-    starts, needed = _size_classes(percent)
+    starts, last, dealt = _size_classes(percent)
     own = np.searchsorted(starts, n, side="right") - 1
+    # Place of each shingle in its set, which is in hash order.
+    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(n)))[row]
     rows, keys = [], []
     for shift in (0, 1):
         group = own - shift
-        parts = np.where((n > 0) & (group >= 0), needed[np.maximum(group, 0)], 0)
-        used = parts[row] > 0
-        key, filled, base = _part_keys(row[used], h[used], parts, 1)
-        owner = np.repeat(np.arange(len(n)), parts)
-        key = mix(key ^ mix(group[owner].astype(np.uint64) + np.uint64(77)))
-        rows.append(owner[filled > 0])
-        keys.append(key[filled > 0])
-        # A part that is empty in both sets is equal too, but says little: such sets must also
-        # share a part of a second, independent deal.
-        for at in np.flatnonzero(filled == 0):
-            i = owner[at]
-            a, b = np.searchsorted(row, [i, i + 1])
-            again, _, _ = _part_keys(np.zeros(b - a, dtype=np.int64), h[a:b], parts[i : i + 1], 2)
-            rows.append(np.full(len(again), i))
-            keys.append(mix(again ^ key[at]))
+        used = (n > 0) & (group >= 0)
+        parts = np.where(used, dealt[np.maximum(group, 0)], 0)
+        salt = mix(group.astype(np.uint64) + np.uint64(77))
+        key, filled = _part_keys(row[used[row]], h[used[row]], parts)
+        owner = np.repeat(np.arange(len(n)), parts)[filled > 0]
+        rows.append(owner)
+        keys.append(mix(key[filled > 0] ^ salt[owner]))
+        # All but the first of these shingles may be missing in a linked set.
+        scarce = used & (np.bincount(owner, minlength=len(n)) <= _most_different(np.minimum(n, last[np.maximum(group, 0)]), percent))
+        first = scarce[row] & (place <= n[row] - -(-n[row] * percent // 100))
+        rows.append(row[first])
+        keys.append(mix(h[first] ^ mix(salt[row[first]])))
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -123,11 +133,11 @@ def _set_hashes(row: np.ndarray, h: np.ndarray, count: int) -> np.ndarray:
     return mix(sums)
 
 
-def _describe(percent: int):
+def _describe(percent: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                row, h = shingle_sets(texts)
+                row, h = shingle_sets(texts, size)
                 n = np.bincount(row, minlength=len(texts))
                 at, keys = signatures(row, h, n, percent)
                 keys = keys[np.argsort(at, kind="stable")]
@@ -227,19 +237,29 @@ class _Region:
 
 def link_sets(row: np.ndarray, h: np.ndarray, count: int, percent: int = PERCENT) -> np.ndarray:
     """For each of count sets the first set that links reach; row and h as from shingle_sets."""
+    # A set that shares too few shingles with all the others together is linked with none. Without
+    # it others may share too few, so this is repeated.
+    n = np.bincount(row, minlength=count)
+    able = n > 0
+    while len(row):
+        _, column, times = np.unique(h, return_inverse=True, return_counts=True)
+        able = (n > 0) & (100 * np.bincount(row[times[column] > 1], minlength=count) >= percent * n)
+        if able[row].all():
+            break
+        row, h = row[able[row]], h[able[row]]
     region = _Region(row, h, count, percent)
-    region.join(np.arange(count))
+    region.join(np.flatnonzero(able))
     return np.array([region.find(i) for i in range(count)], dtype=np.int64)
 
 
-def _join_cells(percent: int):
+def _join_cells(percent: int, size: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("region", "ascending"), ("node", "ascending")])
         region = table.column("region").to_numpy()
         node = table.column("node").to_numpy()
         rows, hashes = [], []
         for texts in text_blocks(table.column("text")):
-            row, h = shingle_sets(texts)
+            row, h = shingle_sets(texts, size)
             rows.append(row + texts.first)
             hashes.append(h)
         row, h = np.concatenate(rows), np.concatenate(hashes)
@@ -253,11 +273,11 @@ def _join_cells(percent: int):
     return run
 
 
-def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def jaccard_components(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Group texts that are linked by chains of near copies.
 
     Returns per row of ``documents`` (doc_id, text): doc_id, n_shingles (size of its set of
-    distinct 3-word shingles; A-Z read as a-z) and component_id, the smallest doc_id reachable by
+    distinct shingles of ``size`` words; A-Z read as a-z) and component_id, the smallest doc_id reachable by
     links. A null text or one without words has no shingles and is linked with nothing. Rows with
     equal sets are linked whatever their ids are. A null doc_id is kept as null.
     """
@@ -265,7 +285,7 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = checkpoint(documents.mapInArrow(
-        _describe(percent), "doc_id long, n_shingles long, node long, keys array<long>"))
+        _describe(percent, size), "doc_id long, n_shingles long, node long, keys array<long>"))
     sets = described.filter("n_shingles > 0")
 
     parts = sets.select("node", F.explode("keys").alias("key"))
@@ -291,7 +311,7 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     if count <= BROADCAST_ROWS:
         dealt = F.broadcast(dealt)
     links = (documents.join(dealt, "doc_id").select("cell", "region", "node", "text")
-             .groupBy("cell").applyInArrow(_join_cells(percent), "u long, v long"))
+             .groupBy("cell").applyInArrow(_join_cells(percent, size), "u long, v long"))
     linked = component_roots(links)
 
     whole = described.select("doc_id", "n_shingles", "node").join(linked, "node", "left").select(
