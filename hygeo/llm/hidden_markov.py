@@ -6,9 +6,10 @@ share of the class's count. So the model's matrices have a fixed size while the
 grows with the corpus, stays in a table that is joined to the texts.
 
 Training is Baum-Welch: tasks run forward and backward over segments of the texts, Spark adds up
-the expected counts, and the driver turns them into probabilities. Each round takes another part
-of the training texts, small parts first, and all texts take part once. Scores come from the
-scaled forward recursion over the whole text, which gives its exact likelihood.
+the expected counts, and the driver turns them into probabilities. The first rounds take small,
+growing parts of the training texts to find a good start; the last rounds take all of them, so every
+training text counts alike in the model. Scores come from the scaled forward recursion over the
+whole text, which gives its exact likelihood.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ END = CLASSES - 1
 HEAD_WORDS = 1 << 17
 #: Words in a training segment.
 SEGMENT = 128
-#: Upper ends of the shares of the training texts that the rounds take.
-ROUNDS = [0.01, 0.02, 0.04, 0.07, 0.12, 0.2, 0.32, 0.5, 0.75, 1.0]
+#: Upper ends of the shares of the training texts that the first rounds take.
+FIRST_ROUNDS = [0.01, 0.02, 0.04, 0.07, 0.12, 0.2]
+#: Rounds over all training texts after them.
+FULL_ROUNDS = 2
 #: Distinct words that a task gathers before it passes their counts on.
 GATHERED_WORDS = 2_000_000
 SCORE_BLOCK = 4 << 20
@@ -260,13 +263,14 @@ def hidden_markov_scores(documents: DataFrame, training: Column) -> DataFrame:
     model.emit /= model.emit.sum(axis=0)
     spread = F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(1_000_000)) / 1_000_000
     kept, low = np.zeros((CLASSES + STATES + 1, STATES)), 0.0
-    for high in ROUNDS:
-        part = learn.filter((spread >= low) & (spread < high)).select("text")
-        found = (part.mapInArrow(_expect(model, vocabulary), "place long, amount double")
+    for high in [*FIRST_ROUNDS, *[None] * FULL_ROUNDS]:
+        part = learn.filter((spread >= low) & (spread < high)) if high else learn
+        found = (part.select("text").mapInArrow(_expect(model, vocabulary), "place long, amount double")
                  .groupBy("place").agg(F.sum("amount").alias("amount")).toArrow())
         total = np.zeros(kept.size)
         total[found.column("place").to_numpy()] = found.column("amount").to_numpy()
-        kept = total.reshape(kept.shape) + 0.3 * kept
+        # Small parts lean on the counts before them; all texts together need no others.
+        kept = total.reshape(kept.shape) + (0.3 * kept if high else 0.0)
         model, low = _maximise(kept, common), high
 
     scored = checkpoint(rows.mapInArrow(

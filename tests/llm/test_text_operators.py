@@ -115,6 +115,14 @@ def test_hidden_markov_probabilities(docs, nothing):
     assert hidden_markov.hidden_markov_scores(nothing, F.lit(True)).count() == 0
 
 
+def test_training_counts_every_text(docs, monkeypatch):
+    """The last round's expected counts are those of all training tokens, each counted once."""
+    totals, maximise = [], hidden_markov._maximise
+    monkeypatch.setattr(hidden_markov, "_maximise", lambda total, common: totals.append(total[:hidden_markov.CLASSES].sum()) or maximise(total, common))
+    tokens = hidden_markov.hidden_markov_scores(docs, F.lit(True)).first().train_tokens
+    assert totals[-1] == pytest.approx(tokens, rel=1e-3)
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
