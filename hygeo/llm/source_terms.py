@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hygeo.llm.words import Texts, text_blocks, words_of
-from hygeo.session import checkpoint, fresh_path, ship_package
+from hygeo.session import broadcast_if_small, checkpoint, fresh_path, ship_package
 from hygeo.sources.tables import read_table
 
 #: Bytes of text after which a block of documents ends.
@@ -35,8 +35,11 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 
-BLOCK_SCHEMA = ("block long, lang array<string>, source array<string>, ends array<int>, chunk array<int>, times array<int>, "
+#: ``ends``, ``chunk`` and ``times`` are arrays of 32-bit integers as bytes.
+BLOCK_SCHEMA = ("block long, lang array<string>, source array<string>, ends binary, chunk binary, times binary, "
                 "chunks array<struct<chunk:string, documents:int>>")
+#: Characters of frequent chunks, with 32 more for each, up to which their table is sent to every task.
+SENT_CHARACTERS = 1 << 26
 
 
 def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -71,11 +74,12 @@ class _Block:
         strings = pa.concat_arrays(self.strings).take(pa.array(first)).cast(pa.string())
         chunk = code[np.concatenate(self.chunks)].astype(np.int32)
         documents = np.bincount(chunk, minlength=len(strings)).astype(np.int32)
-        lists = [pa.concat_arrays(self.lang), pa.concat_arrays(self.source), pa.array(np.cumsum(np.concatenate(self.counts)).astype(np.int32)),
-                 pa.array(chunk), pa.array(np.concatenate(self.times).astype(np.int32)),
-                 pa.StructArray.from_arrays([strings, pa.array(documents)], names=["chunk", "documents"])]
-        columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
-        return pa.RecordBatch.from_arrays([pa.array([number]), *columns], names=["block", "lang", "source", "ends", "chunk", "times", "chunks"])
+        lists = [pa.concat_arrays(self.lang), pa.concat_arrays(self.source), pa.StructArray.from_arrays([strings, pa.array(documents)], names=["chunk", "documents"])]
+        lang, source, chunks = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)
+        ends, chunk, times = (pa.array([np.asarray(x, dtype=np.int32).tobytes()]) for x in (
+            np.cumsum(np.concatenate(self.counts)), chunk, np.concatenate(self.times)))
+        return pa.RecordBatch.from_arrays([pa.array([number]), lang, source, ends, chunk, times, chunks],
+                                          names=["block", "lang", "source", "ends", "chunk", "times", "chunks"])
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +98,9 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _count_terms(blocks: pa.Table, found: pa.Table) -> pa.Table:
     """Documents and occurrences of each term by language and source in one block."""
-    block = {name: blocks.column(name).combine_chunks().flatten() for name in ("lang", "source", "ends", "chunk", "times")}
-    lang, source = (block[name].dictionary_encode() for name in ("lang", "source"))
+    lang, source = (blocks.column(name).combine_chunks().flatten().dictionary_encode() for name in ("lang", "source"))
+    ends, chunk, times = (np.frombuffer(blocks.column(name)[0].as_py(), dtype=np.int32) for name in ("ends", "chunk", "times"))
     group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-    ends = block["ends"].to_numpy()
-    chunk, times = block["chunk"].to_numpy(), block["times"].to_numpy()
     document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
 
     found = found.sort_by("number")
@@ -142,7 +144,10 @@ def term_counts(documents: DataFrame, min_documents: int = 1) -> DataFrame:
              .select("chunk", "documents", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
              .groupBy("chunk", "term").agg(F.max("documents").alias("documents"), F.count(F.lit(1)).alias("in_chunk")))
     frequent = split.groupBy("term").agg(F.sum("documents").alias("at_most")).filter(F.col("at_most") >= min_documents)
-    found = listed.drop("documents").join(checkpoint(split.join(frequent, "term").select("chunk", "term", "in_chunk")), "chunk").drop("chunk")
+    known = checkpoint(split.join(frequent, "term").select("chunk", "term", "in_chunk"))
+    if (known.agg(F.sum(F.length("chunk") + F.length("term") + 32)).first()[0] or 0) <= SENT_CHARACTERS:
+        known = F.broadcast(known)
+    found = listed.drop("documents").join(known, "chunk").drop("chunk")
     counted = spark.read.parquet(path).drop("chunks").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         _count_terms, "lang string, source string, term string, documents long, times long")
     return counted.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("times"))
@@ -182,13 +187,14 @@ def source_differences(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     counts = spark.read.parquet(path)
     kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("lang_times"))
     kept = kept.filter(F.col("documents") >= min_documents).select("lang", "term", "lang_times")
-    used = counts.join(kept, ["lang", "term"])
+    used = checkpoint(counts.select("lang", "source", "term", "times").join(kept, ["lang", "term"]))
+    kept = used.select("lang", "term", "lang_times").distinct()
 
     groups = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     languages = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources")).join(
         kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_times").alias("lang_total")), "lang", "left").na.fill(0)
     totals = groups.join(used.groupBy("lang", "source").agg(F.sum("times").alias("total")), ["lang", "source"], "left").na.fill(0, ["total"])
-    totals = totals.join(languages, "lang")
+    totals = broadcast_if_small(checkpoint(totals.join(languages, "lang")))
     shares = used.join(totals, ["lang", "source"]).withColumn("share", _share("times", "total"))
 
     tables = F.ceil(F.col("sources") * F.col("terms") / TABLE_CELLS)
