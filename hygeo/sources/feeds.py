@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from hygeo.functions.geometry import point
 from hygeo.functions.text import lenient_decimal, lenient_int
+from hygeo.session import broadcast_if_small
 
 RECORD_TAG = "EstablishmentDetail"
 
@@ -171,3 +172,18 @@ def read_feed_documents(spark, paths: list[str] | str, manifest=None):
     else:
         recs = recs.withColumn("url", F.col("file_path"))
     return recs
+
+
+def files_in_folder(spark, folder: str, manifest: DataFrame) -> DataFrame:
+    """Fetched feed files of a folder as rows of ``feed_files``: each file is one document.
+
+    ``manifest`` (file_name, file_id, url, fetched_at) says where each file came from. Files that it
+    doesn't name are ignored, and entries without a file give no row. The manifest has one short row a
+    file and is broadcast after a size check, so that file contents are not shuffled.
+    """
+    # Spark gives names percent-encoded, with a plus sign as it is.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    read = spark.read.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("xml"))
+    known = broadcast_if_small(manifest.select("file_name", "file_id", "url", "fetched_at"))
+    return read.join(known, "file_name").select("file_id", "url", "fetched_at", F.col("fetched_at").alias("landed_at"),
+                                                F.lit(200).alias("http_status"), "xml")
