@@ -22,6 +22,8 @@ from hygeo.sources.tables import read_table
 WINDOW = 5
 #: Words of a window that are no placeholders, at least.
 MIN_PLAIN = 3
+#: Words of a question at least. Shorter ones are common phrases in clean documents.
+SHORTEST = 3
 #: Share of a question's windows that a document must hold.
 MIN_SHARE = 0.6
 #: Share of a question's placeholder values that must stand for one value each.
@@ -55,6 +57,11 @@ def template_words(text: Column) -> Column:
     return plain_words(F.lower(t))
 
 
+def exact_words(text: Column) -> Column:
+    """Words of a text in lower case, without the marks around them."""
+    return plain_words(F.regexp_replace(F.lower(text), r"(?<=^|\s)[^\p{L}\p{N}\s]++|[^\p{L}\p{N}\s]++(?=\s|$)", ""))
+
+
 def plain_words(text: Column) -> Column:
     return F.filter(F.split(text, SPACE), lambda w: w != "")
 
@@ -108,16 +115,39 @@ def _agreement(matches: DataFrame) -> DataFrame:
             .groupBy(*pair).agg(F.max("slots").alias("slots")))
 
 
+def _short_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Questions with too few words for a template window, found word for word: doc_id, item_id."""
+    asked = checkpoint(items.select("item_id", exact_words(F.col("text")).alias("w")).filter(F.size("w").between(SHORTEST, WINDOW - 1))
+                       .select("item_id", F.size("w").alias("length"), F.xxhash64("w").alias("window")))
+    lengths = [r.length for r in asked.select("length").distinct().collect()]
+    if not lengths:
+        return asked.select(F.col("item_id").alias("doc_id"), "item_id").limit(0)
+
+    def runs(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - (n - 1), F.lit(1))), lambda i: F.xxhash64(F.slice("w", i, n)))
+
+    windows = F.flatten(F.array(*map(runs, lengths)))
+    held = documents.select("doc_id", exact_words(F.col("text")).alias("w")).select("doc_id", F.explode(windows).alias("window"))
+    return held.join(_sized(asked), "window").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Questions of benchmark (item_id, text) found in documents (doc_id, text).
 
     Returns one row per pair: doc_id, item_id, share (of the question's distinct windows) and
-    slots (number of placeholder values compared in one occurrence). Texts that are null or shorter than a window,
-    and rows without an id, hold and leak nothing. Repeated questions are reported by their
+    slots (number of placeholder values compared in one occurrence). Texts that are null or shorter than SHORTEST
+    words, and rows without an id, hold and leak nothing. A question shorter than a window is looked for word for word. Repeated questions are reported by their
     smallest item_id.
     """
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
              .filter("item_id is not null and text is not null").groupBy("text").agg(F.min("item_id").alias("item_id")))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    short = _short_leaks(rows.filter("doc_id is not null"), items).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).cast("long").alias("slots"))
+    return _template_leaks(rows, items).unionByName(short)
+
+
+def _template_leaks(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``find_leaks`` for questions of a window or more."""
     plain = F.size(F.filter("part", lambda w: ~w.startswith("#"))) >= MIN_PLAIN
     parts = F.transform(F.sequence(F.lit(1), F.size("t") - (WINDOW - 1)), lambda i: F.slice("t", i, WINDOW))
     asked = checkpoint(items.withColumn("t", template_words(F.col("text"))).filter(F.size("t") >= WINDOW)
@@ -126,7 +156,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                        .distinct())
     needed = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     held = rows.select("doc_id", template_words(F.col("text")).alias("t")).select("doc_id", F.explode(_windows("t")).alias("window"))
     found = (held.join(_sized(asked), "window").groupBy("doc_id", "item_id", "window").agg(F.max("open").alias("open"))
              .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("found"), F.max("open").alias("open")))

@@ -140,17 +140,31 @@ def _describe(percent: int, size: int):
                 row, h = shingle_sets(texts, size)
                 n = np.bincount(row, minlength=len(texts))
                 at, keys = signatures(row, h, n, percent)
-                keys = keys[np.argsort(at, kind="stable")]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(texts)))])
+                node = _set_hashes(row, h, len(texts)).view(np.int64)
+                # Within a block, one set stands for all that share a key, so a key of very many sets
+                # leaves each block once.
+                order = np.lexsort((node[at], keys))
+                at, keys = at[order], keys[order].view(np.int64)
+                first = np.ones(len(keys), dtype=bool)
+                first[1:] = keys[1:] != keys[:-1]
+                hub = node[at[first]][np.cumsum(first) - 1]
+                near = node[at] != hub
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(texts.first, len(texts)),
                     pa.array(n.astype(np.int64)),
-                    pa.array(_set_hashes(row, h, len(texts)).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64))),
-                ], names=["doc_id", "n_shingles", "node", "keys"])
+                    pa.array(node),
+                    _lists(at[first], keys[first], len(texts)),
+                    _lists(*np.unique(np.stack([at[near], hub[near]]), axis=1), len(texts)),
+                ], names=["doc_id", "n_shingles", "node", "keys", "near"])
     return run
 
 
+def _lists(row: np.ndarray, value: np.ndarray, count: int) -> pa.Array:
+    """The values of each of count rows."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=count))])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(value[np.argsort(row, kind="stable")]))
+
+
 class _Region:
     """Texts of one gathered region: finds every link that joins two components."""
 
@@ -263,6 +277,9 @@ def _join_cells(percent: int, size: int):
             rows.append(row + texts.first)
             hashes.append(h)
         row, h = np.concatenate(rows), np.concatenate(hashes)
+        # Rows that share an id bring each other's texts, which are left out.
+        own = (_set_hashes(row, h, len(node)).view(np.int64) == node)[row]
+        row, h = row[own], h[own]
         edges = np.concatenate([[0], np.flatnonzero(region[1:] != region[:-1]) + 1, [len(region)]])
         to = np.arange(len(region))
         for a, b in zip(edges[:-1], edges[1:]):
@@ -285,20 +302,23 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT, size: int =
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = checkpoint(documents.mapInArrow(
-        _describe(percent, size), "doc_id long, n_shingles long, node long, keys array<long>"))
+        _describe(percent, size), "doc_id long, n_shingles long, node long, keys array<long>, near array<long>"))
     sets = described.filter("n_shingles > 0")
 
-    parts = sets.select("node", F.explode("keys").alias("key"))
+    # Keys are shuffled once, for both the grouping and the join.
+    parts = sets.select("node", F.explode("keys").alias("key")).repartition("key")
     shared = (parts.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
               .filter("hub < other").select("key", "hub"))
-    near = parts.join(shared, "key").filter("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    near = (parts.join(shared.hint("shuffle_hash"), "key").filter("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+            .unionByName(sets.select(F.col("node").alias("u"), F.explode("near").alias("v"))))
     regions = checkpoint(component_roots(near).withColumnRenamed("root", "region"))
 
     sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("texts"))
     one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     gathered = checkpoint(regions.join(sizes, "region").join(one_each, "node").select(
         "doc_id", "node", "region", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks")))
-    count = gathered.count()
+    # Rows after a text is copied to every block of its region.
+    count = gathered.agg(F.sum("blocks")).first()[0] or 0
     cells = max(1, count // (BLOCK_TEXTS // 2))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (gathered

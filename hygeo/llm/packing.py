@@ -56,6 +56,8 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        special = {token.content.encode(): number for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.special = special, re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) or b"(?!)")
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.forget()
 
@@ -94,7 +96,32 @@ class Encoder:
         self.used = total
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a block back to back, and where each text starts; without closing ids."""
+        """Ids of a block back to back, and where each text starts; without closing ids.
+
+        A special token written out in a text has its own id, and parts the text around it.
+        """
+        numbers, pattern = self.special
+        found = [(m.start(), m.end(), numbers[m.group()]) for m in pattern.finditer(texts.data.tobytes())]
+        begin, end, number = np.array(found, dtype=np.int64).reshape(-1, 3).T
+        whole = np.searchsorted(texts.ends, begin, side="right") == np.searchsorted(texts.ends, end - 1, side="right")
+        if not whole.any():
+            return self._encode_words(texts)
+        begin, end, number = begin[whole], end[whole], number[whole]
+        edges = np.unique(np.concatenate([texts.starts, texts.ends, begin, end]))
+        ids, starts = self._encode_words(Texts(0, texts.data, edges[:-1], edges[1:]))
+        # One id stands for the whole piece that holds a special token.
+        piece = np.searchsorted(edges, begin)
+        spelled = np.zeros(len(ids) + 1, dtype=np.int64)
+        np.add.at(spelled, starts[piece] + 1, 1)
+        np.add.at(spelled, starts[piece + 1], -1)
+        ids = ids.copy()
+        ids[starts[piece]] = number
+        keep = np.cumsum(spelled[:-1]) == 0
+        place = np.concatenate([[0], np.cumsum(keep)])
+        return ids[keep], place[starts[np.searchsorted(edges, np.append(texts.starts, texts.ends[-1]))]]
+
+    def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for texts without special tokens."""
         words = words_of(texts)
         last = np.ones(len(words.row), dtype=bool)
         last[:-1] = words.row[1:] != words.row[:-1]

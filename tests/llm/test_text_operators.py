@@ -51,6 +51,15 @@ def test_near_copies_equal_brute_force(docs, nothing):
     assert jaccard_join.jaccard_components(nothing).count() == 0
 
 
+def test_a_shared_id_links_nothing(spark):
+    """Two made-up texts too different to link, one of them repeated, all under one id."""
+    text = [f"t{i}" for i in range(100)]
+    other = " ".join(text[:40] + [f"x{i}" for i in range(20)] + text[60:])
+    rows = [(5, " ".join(text)), (5, other), (3, " ".join(text[:99])), (7, " ".join(text))]
+    got = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == [(3, 97, 3), (5, 98, 3), (5, 98, 5), (7, 98, 3)]
+
+
 def test_large_regions_join_exactly():
     """Pivots, windows and direct comparison find what all pairs find."""
     texts = []
@@ -150,12 +159,15 @@ def test_packing_round_trip(docs, nothing):
 
 
 def test_encoder_equals_tokenizer():
+    from tokenizers import Tokenizer
     encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    texts = ["a   b", "a  ", "  ", "\n\n x  y\n\nz ", "", "x　 y   z ", "it's we'll, 12.5% (ok)!!", "é  é,", None, "1,2;3"]
+    texts = ["a   b", "a  ", "  ", "\n\n x  y\n\nz ", "", "x　 y   z ", "it's we'll, 12.5% (ok)!!", "é  é,", None, "1,2;3",
+             "<|endoftext|>", "a  <|endoftext|>  b.<|endoftext|><|endoftext|>x ", "", "<|endo", "ftext|>", "d"]
     block = next(packing.text_blocks(pa.array(texts)))
     ids, starts = encoder.encode(block)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     for i, text in enumerate(texts):
-        assert ids[starts[i]:starts[i + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[starts[i]:starts[i + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_personal_data_and_secrets(spark, nothing):
@@ -192,6 +204,9 @@ def test_leaks_with_other_values(spark, nothing):
     benchmark = spark.createDataFrame([(7, question), (8, None), (9, "short"), (10, question)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, benchmark).collect()] == [(1, 7)]
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
+    short = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Name it."), (3, "who wrote hamlet")], "item_id long, text string")
+    asked = spark.createDataFrame([(1, "Question: who wrote Hamlet, then?"), (2, "Name it. Who wrote Macbeth?"), (3, None)], "doc_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(asked, short).collect()] == [(1, 1, 1.0, 0), (1, 3, 1.0, 0)]
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
