@@ -206,7 +206,7 @@ def test_leaks_with_other_values(spark, nothing):
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
     short = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Name it."), (3, "who wrote hamlet")], "item_id long, text string")
     asked = spark.createDataFrame([(1, "Question: who wrote Hamlet, then?"), (2, "Name it. Who wrote Macbeth?"), (3, None)], "doc_id long, text string")
-    assert [tuple(r) for r in decontamination.find_leaks(asked, short).collect()] == [(1, 1, 1.0, 0), (1, 3, 1.0, 0)]
+    assert sorted(tuple(r) for r in decontamination.find_leaks(asked, short).collect()) == [(1, 1, 1.0, 0), (1, 3, 1.0, 0)]
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
