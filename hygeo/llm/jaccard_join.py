@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hygeo.llm.words import Texts, mix, text_blocks, window_hashes, words_of
@@ -305,11 +305,9 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT, size: int =
         _describe(percent, size), "doc_id long, n_shingles long, node long, keys array<long>, near array<long>"))
     sets = described.filter("n_shingles > 0")
 
-    # Keys are shuffled once, for both the grouping and the join.
-    parts = sets.select("node", F.explode("keys").alias("key")).repartition("key")
-    shared = (parts.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-              .filter("hub < other").select("key", "hub"))
-    near = (parts.join(shared.hint("shuffle_hash"), "key").filter("node <> hub").select(F.col("node").alias("u"), F.col("hub").alias("v"))
+    # A window needs one shuffle of the keys; grouping them and joining the groups back takes two.
+    hub = F.min("node").over(Window.partitionBy("key"))
+    near = (sets.select("node", F.explode("keys").alias("key")).select(F.col("node").alias("u"), hub.alias("v")).filter("u <> v")
             .unionByName(sets.select(F.col("node").alias("u"), F.explode("near").alias("v"))))
     regions = checkpoint(component_roots(near).withColumnRenamed("root", "region"))
 

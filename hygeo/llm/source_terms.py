@@ -26,7 +26,7 @@ from hygeo.session import broadcast_if_small, checkpoint, fresh_path, ship_packa
 from hygeo.sources.tables import read_table
 
 #: Bytes of text after which a block of documents ends.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Numbers in one table of shares (terms by sources) that a task compares.
 TABLE_CELLS = 1 << 22
 #: A term is a run of letters: A-Z, a-z and everything outside ASCII.
@@ -35,7 +35,7 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 
-#: ``ends``, ``chunk`` and ``times`` are arrays of 32-bit integers as bytes.
+#: ``ends``, ``chunk`` and ``times`` hold packed integers.
 BLOCK_SCHEMA = ("block long, lang array<string>, source array<string>, ends binary, chunk binary, times binary, "
                 "chunks array<struct<chunk:string, documents:int>>")
 #: Characters of frequent chunks, with 32 more for each, up to which their table is sent to every task.
@@ -49,6 +49,15 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[places]))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers as bytes, all lowest bytes first: the others are mostly zero and take little room when compressed."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int32)
+
+
 class _Block:
     """Chunk counts of consecutive documents."""
 
@@ -72,11 +81,16 @@ class _Block:
     def row(self, number: int) -> pa.RecordBatch:
         _, first, code = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
         strings = pa.concat_arrays(self.strings).take(pa.array(first)).cast(pa.string())
-        chunk = code[np.concatenate(self.chunks)].astype(np.int32)
+        chunk = code[np.concatenate(self.chunks)]
         documents = np.bincount(chunk, minlength=len(strings)).astype(np.int32)
+        # Frequent chunks get the small numbers.
+        order = np.argsort(-documents, kind="stable")
+        number_of = np.empty(len(order), dtype=np.int32)
+        number_of[order] = np.arange(len(order))
+        strings, documents, chunk = strings.take(pa.array(order)), documents[order], number_of[chunk]
         lists = [pa.concat_arrays(self.lang), pa.concat_arrays(self.source), pa.StructArray.from_arrays([strings, pa.array(documents)], names=["chunk", "documents"])]
         lang, source, chunks = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)
-        ends, chunk, times = (pa.array([np.asarray(x, dtype=np.int32).tobytes()]) for x in (
+        ends, chunk, times = (pa.array([_packed(x)]) for x in (
             np.cumsum(np.concatenate(self.counts)), chunk, np.concatenate(self.times)))
         return pa.RecordBatch.from_arrays([pa.array([number]), lang, source, ends, chunk, times, chunks],
                                           names=["block", "lang", "source", "ends", "chunk", "times", "chunks"])
@@ -99,7 +113,7 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_terms(blocks: pa.Table, found: pa.Table) -> pa.Table:
     """Documents and occurrences of each term by language and source in one block."""
     lang, source = (blocks.column(name).combine_chunks().flatten().dictionary_encode() for name in ("lang", "source"))
-    ends, chunk, times = (np.frombuffer(blocks.column(name)[0].as_py(), dtype=np.int32) for name in ("ends", "chunk", "times"))
+    ends, chunk, times = (_unpacked(blocks.column(name)[0].as_py()) for name in ("ends", "chunk", "times"))
     group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
     document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
 
@@ -137,7 +151,7 @@ def term_counts(documents: DataFrame, min_documents: int = 1) -> DataFrame:
     ship_package(spark)
     read = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     path = fresh_path(spark, "chunks")
-    read.mapInArrow(_count_chunks, BLOCK_SCHEMA).write.parquet(path)
+    read.mapInArrow(_count_chunks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
     listed = spark.read.parquet(path).select("block", F.posexplode("chunks").alias("number", "_")).select("block", "number", "_.*")
     lower = F.translate("chunk", LETTERS, LETTERS.lower())
     split = (listed.groupBy("chunk").agg(F.sum("documents").alias("documents"))

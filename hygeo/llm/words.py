@@ -50,14 +50,21 @@ class Words:
     hash: np.ndarray
 
 
+def _offsets(column: pa.Array) -> np.ndarray:
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    return np.frombuffer(column.buffers()[1], dtype=width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     """Split a column of texts into blocks; null counts as the empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
-    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    offsets = _offsets(column)
+    if column.null_count and np.diff(offsets)[np.asarray(column.is_null())].any():
+        column = pc.fill_null(column, "")
+        offsets = _offsets(column)
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(column):
