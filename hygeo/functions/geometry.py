@@ -140,22 +140,25 @@ def circle_shape(cx: Column, cy: Column, radius: Column) -> Column:
     return mercator_ring_to_degrees(cx, cy, radius, 32, 0.0)
 
 
+def _no_edges() -> Column:
+    return F.struct(F.lit(0).alias("c"), F.lit(False).alias("on"))
+
+
+def _edge_test(acc: Column, a: Column, b: Column, px: Column, py: Column) -> Column:
+    """``struct<c, on>`` after one more edge: how many edges a ray going east from the point crosses,
+    and whether the point lies on one."""
+    ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
+    straddles = (ay > py) != (by > py)
+    crosses = F.when(straddles, px < (bx - ax) * (py - ay) / (by - ay) + ax).otherwise(False)
+    on = (((bx - ax) * (py - ay) - (by - ay) * (px - ax)) == 0) \
+        & px.between(F.least(ax, bx), F.greatest(ax, bx)) \
+        & py.between(F.least(ay, by), F.greatest(ay, by))
+    return F.struct((acc["c"] + F.when(crosses, 1).otherwise(0)).alias("c"), (acc["on"] | on).alias("on"))
+
+
 def _ring_test(ring: Column, px: Column, py: Column) -> Column:
-    """``struct<c, on>``: edge crossings of a ray going east from the point, and whether the
-    point lies on an edge of the ring."""
-    def step(acc, i):
-        a = F.get(ring, i)
-        b = F.get(ring, i + 1)
-        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
-        straddles = (ay > py) != (by > py)
-        crosses = F.when(straddles, px < (bx - ax) * (py - ay) / (by - ay) + ax).otherwise(False)
-        on = (((bx - ax) * (py - ay) - (by - ay) * (px - ax)) == 0) \
-            & px.between(F.least(ax, bx), F.greatest(ax, bx)) \
-            & py.between(F.least(ay, by), F.greatest(ay, by))
-        return F.struct((acc["c"] + F.when(crosses, 1).otherwise(0)).alias("c"),
-                        (acc["on"] | on).alias("on"))
-    start = F.struct(F.lit(0).alias("c"), F.lit(False).alias("on"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(ring) - 2), start, step)
+    return F.aggregate(F.sequence(F.lit(0), F.size(ring) - 2), _no_edges(),
+                       lambda acc, i: _edge_test(acc, F.get(ring, i), F.get(ring, i + 1), px, py))
 
 
 def strictly_inside(px: Column, py: Column, shape: Column) -> Column:
@@ -171,26 +174,14 @@ def strictly_inside(px: Column, py: Column, shape: Column) -> Column:
     return F.coalesce(in_shell & clear_of_holes, F.lit(False))
 
 
-def strictly_inside_rings(px: Column, py: Column, rings: list[list[tuple[float, float]]]) -> Column:
-    """``strictly_inside`` for a polygon known on the driver, unrolled into plain expressions
-    so that the test compiles into the scan's generated code."""
-    def ring_expr(ring):
-        crossings = F.lit(0)
-        on = F.lit(False)
-        for (ax, ay), (bx, by) in zip(ring[:-1], ring[1:]):
-            if ay != by:
-                x_cut = (F.lit(bx) - F.lit(ax)) * (py - F.lit(ay)) / (F.lit(by) - F.lit(ay)) + F.lit(ax)
-                crosses = ((F.lit(ay) > py) != (F.lit(by) > py)) & (px < x_cut)
-                crossings = crossings + F.when(crosses, 1).otherwise(0)
-            on = on | ((((F.lit(bx) - F.lit(ax)) * (py - F.lit(ay)) - (F.lit(by) - F.lit(ay)) * (px - F.lit(ax))) == 0)
-                       & px.between(min(ax, bx), max(ax, bx)) & py.between(min(ay, by), max(ay, by)))
-        return crossings, on
-    c, on = ring_expr(rings[0])
-    result = ((c % 2) == 1) & ~on
-    for hole in rings[1:]:
-        hc, hon = ring_expr(hole)
-        result = result & ((hc % 2) == 0) & ~hon
-    return F.coalesce(result, F.lit(False))
+def inside_edges(px: Column, py: Column, rings: Column) -> Column:
+    """``strictly_inside`` from the edges at the point's height: array<struct<ring, edges<struct<a, b>>>>."""
+    def test(r):
+        step = lambda acc, e: _edge_test(acc, e["a"], e["b"], px, py)
+        return F.struct(r["ring"].alias("ring"), F.aggregate(r["edges"], _no_edges(), step).alias("t"))
+    tests = F.transform(rings, test)
+    in_shell = F.exists(tests, lambda t: (t["ring"] == 0) & (t["t"]["c"] % 2 == 1) & ~t["t"]["on"])
+    return in_shell & F.forall(tests, lambda t: (t["ring"] == 0) | ((t["t"]["c"] % 2 == 0) & ~t["t"]["on"]))
 
 
 POINT_WKT_PATTERN = rf"(?i)^\s*POINT\s*\(\s*{_PT}\s*\)\s*$"

@@ -1,27 +1,25 @@
 """Viewports: parsing, measures and the spatial join of points to many viewports.
 
-A single viewport is small and known before the scan, so jobs over one viewport turn it into
-literal expressions (its envelope reaches the Parquet scan as pushed filters). Jobs over every
-stored viewport join points to viewports through a coarse tile key instead of a nested loop.
+Points meet viewports through a coarse tile key instead of a nested loop, and then only those edges
+of a polygon that lie at their own height. For a job over a single viewport, its envelope reaches the
+Parquet scan as pushed filters.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygeo.functions.geometry import (envelope, geodesic_area_km2, parse_polygon_wkt, strictly_inside,
-                                     strictly_inside_rings)
-from hygeo.session import broadcast_if_small
+from hygeo.functions.geometry import envelope, geodesic_area_km2, inside_edges, parse_polygon_wkt
+from hygeo.session import broadcast_if_small, checkpoint
 
 # Side of the square tiles, in degrees, that index viewport envelopes for the point join.
 TILE_DEGREES = 0.25
-# Up to this many viewports (and polygon points in total) the polygon test is compiled into one
-# generated expression; beyond it, a higher-order function walks each polygon's edges.
-MAX_COMPILED_VIEWPORTS = 64
-MAX_COMPILED_POINTS = 4096
+# Points of a polygon for each of its horizontal bands, and its bands at most.
+BAND_POINTS = 8
+MAX_BANDS = 256
 
 
 def parse_viewports(viewports: DataFrame) -> DataFrame:
@@ -92,26 +90,45 @@ def join_points_to_boxes(points: DataFrame, boxes: DataFrame, lon: str = "longit
                          & F.col(lat).between(F.col("ymin"), F.col("ymax")))
 
 
+def _band(y, box: str = "") -> Column:
+    """The band of its polygon that a height lies in."""
+    number = F.floor((y - F.col(f"{box}ymin")) / (F.col(f"{box}ymax") - F.col(f"{box}ymin")) * F.col(f"{box}bands"))
+    return F.when(F.col(f"{box}ymax") > F.col(f"{box}ymin"), F.least(number, F.col(f"{box}bands") - 1)).otherwise(0).cast("int")
+
+
+def edge_bands(polygons: DataFrame) -> DataFrame:
+    """viewport_id, band, rings: for each horizontal band of a polygon the edges that touch it, by ring.
+
+    Whether a point is inside follows from the edges at its own height, so it meets those of its band
+    only, however many the polygon has.
+    """
+    rings = polygons.select("viewport_id", "ymin", "ymax", "bands", F.posexplode("shape").alias("ring", "points"))
+    n = F.size("points") - 1
+    edges = rings.select("viewport_id", "ymin", "ymax", "bands", "ring", F.inline(F.arrays_zip(
+        F.slice("points", F.lit(1), n).alias("a"), F.slice("points", F.lit(2), n).alias("b"))))
+    low, high = (_band(f(F.col("a.y"), F.col("b.y"))) for f in (F.least, F.greatest))
+    return (edges.select("viewport_id", "ring", F.struct("a", "b").alias("edge"), F.explode(F.sequence(low, high)).alias("band"))
+            .groupBy("viewport_id", "band", "ring").agg(F.collect_list("edge").alias("edges"))
+            .groupBy("viewport_id", "band").agg(F.collect_list(F.struct("ring", "edges")).alias("rings")))
+
+
 def points_in_viewports(points: DataFrame, viewports: DataFrame) -> DataFrame:
     """Pairs of (viewport, point) with the point's ``pt`` strictly inside the viewport polygon.
 
-    ``points`` must carry ``pt``; rows with a null ``pt`` are never inside.
+    ``points`` must carry ``pt``; rows with a null ``pt`` are never inside. Polygons may have any number
+    of points.
     """
-    vps = valid_viewports(viewports).select("viewport_id", "radius_m", "shape",
-                                            "xmin", "xmax", "ymin", "ymax")
+    bands = F.least(F.lit(MAX_BANDS), F.ceil(F.size(F.flatten("shape")) / BAND_POINTS)).cast("int")
+    vps = checkpoint(valid_viewports(viewports).select("viewport_id", "radius_m", "shape", "xmin", "xmax", "ymin", "ymax", bands.alias("bands")))
     pts = points.filter(F.col("pt").isNotNull()).withColumn("_px", F.col("pt.x")).withColumn("_py", F.col("pt.y"))
-    hits = join_points_to_boxes(pts, vps, "_px", "_py")
-    small = vps.select("viewport_id", "shape").limit(MAX_COMPILED_VIEWPORTS + 1).collect()
-    n_pts = sum(len(ring) for r in small for ring in r["shape"])
-    if len(small) <= MAX_COMPILED_VIEWPORTS and n_pts <= MAX_COMPILED_POINTS:
-        test = None
-        for r in small:
-            rings = [[(p["x"], p["y"]) for p in ring] for ring in r["shape"]]
-            cond = strictly_inside_rings(F.col("_px"), F.col("_py"), rings)
-            test = F.when(F.col("viewport_id") == r["viewport_id"], cond) if test is None \
-                else test.when(F.col("viewport_id") == r["viewport_id"], cond)
-        inside = test.otherwise(F.lit(False)) if test is not None else F.lit(False)
-    else:
-        inside = strictly_inside(F.col("_px"), F.col("_py"), F.col("shape"))
-    hits = hits.filter(inside)
-    return hits.drop("_px", "_py", "shape", "xmin", "xmax", "ymin", "ymax")
+    hits = join_points_to_boxes(pts, vps.drop("shape"), "_px", "_py").withColumn("band", _band(F.col("_py")))
+    hits = hits.join(broadcast_if_small(edge_bands(vps)), ["viewport_id", "band"])
+    hits = hits.filter(inside_edges(F.col("_px"), F.col("_py"), F.col("rings")))
+    return hits.drop("_px", "_py", "band", "rings", "bands", "xmin", "xmax", "ymin", "ymax")
+
+
+def points_in_viewport(points: DataFrame, viewports: DataFrame, name: str) -> DataFrame:
+    """``points_in_viewports`` for one viewport, whose envelope reaches the scan of the points."""
+    vp = lookup_viewport(viewports, name)
+    near = points.filter(F.col("pt.x").between(vp.xmin, vp.xmax) & F.col("pt.y").between(vp.ymin, vp.ymax))
+    return points_in_viewports(near, viewports.filter(F.col("viewport_id") == vp.viewport_id))

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygeo.functions.geometry import circle_shape, mercator_x, mercator_y, strictly_inside_rings
+from hygeo.functions.geometry import circle_shape, mercator_x, mercator_y
 from hygeo.functions.text import name_starts_with
 from hygeo.operators.features import bar_mean_one_decimal, category_aggs
 from hygeo.operators.joins import band_join, distance_join, planar_distance_m
-from hygeo.operators.viewports import lookup_viewport, points_in_viewports
+from hygeo.operators.viewports import points_in_viewport, points_in_viewports
 from hygeo.schema import COUNT_FEATURES
 from hygeo.sources import tables
 
@@ -81,10 +81,8 @@ def _profile(pairs: DataFrame, radius: int, keys: list[str]) -> DataFrame:
 
 
 def _anchors_in_view(establishments: DataFrame, viewports: DataFrame, viewport: str, prefix: str) -> DataFrame:
-    vp = lookup_viewport(viewports, viewport)
-    a = chain_anchors(establishments, prefix)
-    inside = strictly_inside_rings(F.col("a_pt.x"), F.col("a_pt.y"), vp.rings)
-    return a.filter(F.col("a_pt.x").between(vp.xmin, vp.xmax) & F.col("a_pt.y").between(vp.ymin, vp.ymax) & inside)
+    a = chain_anchors(establishments, prefix).withColumn("pt", F.col("a_pt"))
+    return points_in_viewport(a, viewports, viewport).select("a_id", "a_lon", "a_lat", "a_pt")
 
 
 def catchment_profile(establishments: DataFrame, viewports: DataFrame, viewport: str = "metro",

@@ -95,7 +95,7 @@ def test_mercator_example(spark):
 
 
 def test_point_in_polygon_edges(spark):
-    from hygeo.functions.geometry import strictly_inside, strictly_inside_rings
+    from hygeo.functions.geometry import inside_edges, strictly_inside
     from pyspark.sql import functions as F
     ring = [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)]
     hole = [(1.0, 1.0), (1.0, 2.0), (2.0, 2.0), (2.0, 1.0), (1.0, 1.0)]
@@ -103,8 +103,28 @@ def test_point_in_polygon_edges(spark):
     df = spark.createDataFrame(pts, "id long, x double, y double")
     shape = F.array(*[F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in r]) for r in [ring, hole]])
     got = [r.id for r in df.filter(strictly_inside(F.col("x"), F.col("y"), shape)).orderBy("id").collect()]
-    lit = [r.id for r in df.filter(strictly_inside_rings(F.col("x"), F.col("y"), [ring, hole])).orderBy("id").collect()]
-    assert got == [1, 7] and lit == [1, 7]
+    corner = lambda p: F.struct(F.lit(p[0]).alias("x"), F.lit(p[1]).alias("y"))
+    rings = F.array(*[F.struct(F.lit(i).alias("ring"), F.array(*[F.struct(corner(a).alias("a"), corner(b).alias("b")) for a, b in zip(r, r[1:])]).alias("edges"))
+                      for i, r in enumerate([ring, hole])])
+    listed = [r.id for r in df.filter(inside_edges(F.col("x"), F.col("y"), rings)).orderBy("id").collect()]
+    assert got == [1, 7] and listed == [1, 7]
+
+
+def test_polygon_with_many_points(spark):
+    """A made-up star of 20,000 points with a hole, in every job that tests points against viewports."""
+    from math import cos, hypot, pi, sin
+    from pyspark.sql import functions as F
+    from hygeo.operators.viewports import points_in_viewport, points_in_viewports
+    star = [((1 if i % 2 else 0.98) * cos(i * pi / 10000), (1 if i % 2 else 0.98) * sin(i * pi / 10000)) for i in range(20000)]
+    text = lambda ring: "(" + ", ".join(f"{x:.12f} {y:.12f}" for x, y in [*ring, ring[0]]) + ")"
+    hole = [(0.1, 0.1), (0.1, 0.3), (0.3, 0.3), (0.3, 0.1)]
+    viewports = spark.createDataFrame([(1, "star", f"POLYGON({text(star)}, {text(hole)})", 100)], "viewport_id long, name string, wkt string, radius_m int")
+    grid = [(i, (i % 60 - 30) / 27, (i // 60 - 30) / 27) for i in range(3600)]
+    points = spark.createDataFrame(grid, "id long, x double, y double").select("id", F.struct("x", "y").alias("pt"))
+    want = {i for i, x, y in grid if hypot(x, y) < 0.97 and not (0.1 <= x <= 0.3 and 0.1 <= y <= 0.3)}
+    clear = {i for i, x, y in grid if not 0.97 <= hypot(x, y) <= 1.001}
+    for found in (points_in_viewports(points, viewports), points_in_viewport(points, viewports, "star")):
+        assert {r.id for r in found.collect()} & clear == want
 
 
 def test_wkt_grammar_cases(spark):
