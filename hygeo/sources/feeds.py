@@ -50,8 +50,10 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 _MISC = r"(?:\s++|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)"
 # Name of the root element, after the prolog.
 _ROOT_PATTERN = (rf"^(?:{_MISC}|<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?>)*+<([A-Za-z_][A-Za-z0-9_.:-]*+)")
-_END_PATTERN = rf"^\s*+>{_MISC}*+$"
-_EMPTY_ROOT_PATTERN = rf"{_ROOT_PATTERN}[^<>]*+(?<=/)>{_MISC}*+$"
+_END_PATTERN = r"^\s*+>\z"
+_EMPTY_ROOT_PATTERN = rf"{_ROOT_PATTERN}[^<>]*+(?<=/)>\z"
+# What may follow the root. It goes first, as a comment may itself hold the root's closing tag.
+_TRAILER_PATTERN = rf"(?<=>){_MISC}++\z"
 
 
 def distinct_files(feed_files: DataFrame) -> DataFrame:
@@ -63,6 +65,7 @@ def _closes_root(xml: Column) -> Column:
     """Whether nothing but comments, processing instructions and white space follows the root
     element: ``from_xml`` judges a document only up to the root's end."""
     root = F.regexp_extract(xml, _ROOT_PATTERN, 1)
+    xml = F.regexp_replace(xml, _TRAILER_PATTERN, "")
     after = F.call_function("substring_index", xml, F.concat(F.lit("</"), root), F.lit(-1))
     return (root != "") & (after.rlike(_END_PATTERN) | xml.rlike(_EMPTY_ROOT_PATTERN))
 

@@ -141,7 +141,7 @@ def test_rating_drift_brute_force(spark, sf001):
 def test_text_around_the_root_element(spark):
     """Made-up documents: what may and may not stand before and after the root."""
     empty = "<F><Establishments></Establishments></F>"
-    good = [empty + "<!-- end -->", empty.replace("</F>", "</F >"), "<?xml version='1.0'?><?style a?>" + empty,
+    good = [empty + "<!-- end -->", empty + "<!-- </F> -->", empty + " <!-- a --> <?b </F>?><!-- </F> -->\n", empty.replace("</F>", "</F >"), "<?xml version='1.0'?><?style a?>" + empty,
             "<!DOCTYPE F>" + empty, empty + " " * 5000, "<F/>", SAMPLE + "\n<?end?>\n"]
     bad = [empty + "<x/>", empty + "x", "x" + empty, "<F><Establishments></F>", ""]
     files = _files(spark, [(i, "u", 200, x) for i, x in enumerate(good + bad)])

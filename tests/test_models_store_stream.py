@@ -51,32 +51,46 @@ def test_fitted_model_accepted(spark, sf001):
     assert auc > 0.5 and auc >= max(v for v in stored.values() if v is not None) - 0.01
 
 
+def stored_copy(spark, est):
+    table, location = store.new_table(spark, "test")
+    store.write_establishments(est, table, location)
+    return table
+
+
 def test_sink_and_compact(spark, sf001):
     est = tables.establishments(spark, sf001)
-    target = fresh_path(spark, "sink-test")
-    back = store.write_establishments(est, target)
-    assert rows(back) == rows(est)
-    again = store.write_establishments(est.limit(5), target)
+    table, location = store.new_table(spark, "sink-test")
+    assert rows(store.write_establishments(est, table, location)) == rows(est)
+    per_file = spark.read.parquet(location).groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] <= store.DEFAULT_FILE_ROWS
+    again = store.write_establishments(est.limit(5), table, location)
     assert again.count() == est.count() + 5
     with pytest.raises(store.SchemaMismatch):
-        store.write_establishments(est.withColumn("rating_value", F.col("rating_value").cast("int")), target)
-    assert store.read_establishments(spark, target).count() == est.count() + 5
-    fresh = fresh_path(spark, "compact-test")
-    store.write_establishments(est, fresh)
-    store.compact_table(spark, fresh)
-    assert rows(store.read_establishments(spark, fresh)) == rows(est)
+        store.write_establishments(est.withColumn("rating_value", F.col("rating_value").cast("int")), table, location)
+    before = rows(store.read_establishments(spark, table))
+    assert len(before) == est.count() + 5
+    store.compact_table(spark, table)
+    after = store.read_establishments(spark, table)
+    assert rows(after) == before
+    # Appending still works after partitions have moved.
+    assert store.write_establishments(est.limit(5), table, location).count() == len(before) + 5
+    # Each compacted file holds one source in latitude order, nulls last.
+    files = {}
+    for r in spark.table(table).select("source", "latitude", F.input_file_name().alias("f"),
+                                       F.monotonically_increasing_id().alias("n")).orderBy("n").collect():
+        files.setdefault((r.source, r.f), []).append(float("inf") if r.latitude is None else r.latitude)
+    assert all(v == sorted(v) for v in files.values())
 
 
 def test_refresh_restart_and_idempotence(spark, sf001):
     est, ff, pages = tables.establishments(spark, sf001), tables.feed_files(spark, sf001), tables.index_pages(spark, sf001)
     want = rows(ingest.refresh(est, ff, pages, derive_points=True))
-    path = fresh_path(spark, "refresh-test")
-    store.write_establishments(est, path)
-    partial = store.refresh_in_place(spark, path, ff, pages, stop_after=2)
+    table = stored_copy(spark, est)
+    partial = store.refresh_in_place(spark, table, ff, pages, stop_after=2)
     assert rows(partial) != want
-    done = store.refresh_in_place(spark, path, ff, pages)
+    done = store.refresh_in_place(spark, table, ff, pages)
     assert rows(done) == want
-    assert rows(store.refresh_in_place(spark, path, ff, pages)) == want
+    assert rows(store.refresh_in_place(spark, table, ff, pages)) == want
 
 
 def test_merge_replaces_sources(spark):
@@ -112,54 +126,63 @@ def test_streams_match_batch(spark, sf001):
     out = feed_stream.run_stream_load_report(spark, src, f"{run}/ck", f"{run}/out", 1)
     got = {r.url: (r.latest_file_id, r.latest_records) for r in out.collect()}
     assert got == latest
-    table = fresh_path(spark, "stream-table")
-    store.write_establishments(tables.establishments(spark, sf001), table)
+    table = stored_copy(spark, tables.establishments(spark, sf001))
     result = feed_stream.run_stream_ingest(spark, src, table, tables.index_pages(spark, sf001), f"{run}/ck2",
                                            f"{run}/applied", f"{run}/landed", 1)
     assert rows(result) == rows(ingest.feed_ingest_rows(spark, sf001))
 
 
-def test_refresh_survives_a_stop_at_any_write(spark, sf0001, monkeypatch):
-    """Stop the refresh at each of its file writes in turn; a restart always ends with all rows."""
+def test_refresh_survives_a_stop_at_any_change(spark, sf0001, monkeypatch):
+    """Stop the refresh at one of its catalog changes; every source is then wholly old or wholly new,
+    and a restart ends with all rows without switching finished sources again."""
     est, ff, pages = tables.establishments(spark, sf0001), tables.feed_files(spark, sf0001), tables.index_pages(spark, sf0001)
     want = rows(ingest.refresh(est, ff, pages, derive_points=True))
-    write = store._Fs.write_text
-    for stop in (1, 2):
-        path = fresh_path(spark, "refresh-stop")
-        store.write_establishments(est, path)
+    change = store._change
+
+    def by_url(found):
+        out = {}
+        for r in found:
+            out.setdefault(r[9], []).append(r)
+        return out
+
+    old, new = by_url(rows(est)), by_url(want)
+    for stop in (1, 2, 4):
+        table = stored_copy(spark, est)
         calls = []
 
-        def failing(self, name, text):
-            calls.append(name)
+        def failing(session, name, what):
+            calls.append(what)
             if len(calls) == stop:
                 raise OSError("stopped for the test")
-            write(self, name, text)
+            change(session, name, what)
 
-        monkeypatch.setattr(store._Fs, "write_text", failing)
+        monkeypatch.setattr(store, "_change", failing)
         with pytest.raises(OSError):
-            store.refresh_in_place(spark, path, ff, pages)
-        monkeypatch.setattr(store._Fs, "write_text", write)
-        assert rows(store.read_establishments(spark, path)) == rows(est)
-        assert rows(store.refresh_in_place(spark, path, ff, pages)) == want
-        versions = store._Versions(spark, path).latest()[0]
-        assert rows(store.refresh_in_place(spark, path, ff, pages)) == want
-        assert store._Versions(spark, path).latest()[0] == versions
+            store.refresh_in_place(spark, table, ff, pages)
+        found = by_url(rows(store.read_establishments(spark, table)))
+        assert all(found.get(u, []) in (old.get(u, []), new.get(u, [])) for u in old.keys() | new.keys())
+        finished, calls, stop = set(calls[:-1]), [], -1
+        assert rows(store.refresh_in_place(spark, table, ff, pages)) == want
+        assert not finished & set(calls)
+        calls = []
+        assert rows(store.refresh_in_place(spark, table, ff, pages)) == want and not calls
+        monkeypatch.setattr(store, "_change", change)
 
 
 def test_sink_keeps_empty_addresses_and_empty_tables(spark, sf0001):
     est = tables.establishments(spark, sf0001)
-    path = fresh_path(spark, "sink-empty")
-    assert store.write_establishments(est.limit(0), path).count() == 0
+    table, location = store.new_table(spark, "sink-empty")
+    assert store.write_establishments(est.limit(0), table, location).count() == 0
     odd = est.limit(2).withColumn("url", F.lit("")).unionByName(est.limit(1).withColumn("url", F.lit(None).cast("string")))
-    assert sorted(str(r.url) for r in store.write_establishments(odd, path).collect()) == ["", "", "None"]
+    assert sorted(str(r.url) for r in store.write_establishments(odd, table, location).collect()) == ["", "", "None"]
 
 
 def test_ingest_reports_loads_and_rejects(spark, sf0001):
     est, ff, pages = tables.establishments(spark, sf0001), tables.feed_files(spark, sf0001), tables.index_pages(spark, sf0001)
-    path = fresh_path(spark, "ingest-reports")
-    stored = store.ingest_feeds(est, ff, pages, path)
+    table, location = store.new_table(spark, "ingest-reports")
+    stored = store.ingest_feeds(est, ff, pages, table, location)
     assert rows(stored) == rows(ingest.refresh(est, ff, pages, derive_points=True))
-    loads, rejected = spark.read.parquet(f"{path}.loads"), spark.read.parquet(f"{path}.rejected")
+    loads, rejected = spark.table(f"{table}_loads"), spark.table(f"{table}_rejected")
     counts = {r.url: r["count"] for r in rejected.groupBy("url").count().collect()}
     by_url = {r.url: r["count"] for r in stored.groupBy("url").count().collect()}
     assert loads.count() > 0 and rejected.filter("reason is null").isEmpty()
