@@ -192,14 +192,25 @@ _CIRCLE = ("[list_transform(range(0, 33), lambda k: struct_pack("
            "y := degrees(2 * atan(exp(({my} + {r} * sin(radians(0.0 + (k % 32) * 11.25))) / 6378137.0)) - pi() / 2)))]")
 
 
-def catchment_profile_sql() -> str:
-    """Reference SQL (DuckDB) for the 'metro' catchments with radius 150."""
+_IN_BOX = """o.latitude BETWEEN a.latitude - 0.005 AND a.latitude + 0.005
+   AND o.longitude BETWEEN a.longitude - 0.005 AND a.longitude + 0.005
+  WHERE sqrt((o.longitude - a.longitude) * (o.longitude - a.longitude)
+             + (o.latitude - a.latitude) * (o.latitude - a.latitude)) * 111195.08 <= 150"""
+_ON_GROUND = """abs(o.pt.y - a.y) < 0.01
+  WHERE 2 * 6371008.8 * asin(sqrt(
+            pow(sin(radians(o.pt.y - a.y) / 2), 2)
+          + cos(radians(a.y)) * cos(radians(o.pt.y)) * pow(sin(radians(o.pt.x - a.x) / 2), 2))) <= 500"""
+
+
+def catchment_profile_sql(on_ground: bool = False) -> str:
+    """Reference SQL (DuckDB) for the 'metro' catchments with radius 150, or with ``on_ground`` for those
+    within 500 m on the round earth."""
     from hygeo.plans.viewport_jobs import VIEWPORTS_PARSED_CTE
-    circle = _CIRCLE.format(mx="g.mx", my="g.my", r="150")
+    circle = _CIRCLE.format(mx="g.mx", my="g.my", r="500" if on_ground else "150")
     return f"""
 WITH {VIEWPORTS_PARSED_CTE},
 anchors AS (
-  SELECT e.id, e.longitude, e.latitude, {_MX.format(p='e.pt')} AS mx, {_MY.format(p='e.pt')} AS my
+  SELECT e.id, e.longitude, e.latitude, e.pt.x AS x, e.pt.y AS y, {_MX.format(p='e.pt')} AS mx, {_MY.format(p='e.pt')} AS my
   FROM inside i JOIN vp v ON v.viewport_id = i.viewport_id AND v.name = 'metro'
   JOIN establishments e ON e.id = i.id
   WHERE e.business_name ILIKE 'pret %'),
@@ -207,10 +218,7 @@ pairs AS (
   SELECT a.id, a.mx, a.my, o.business_type, o.rating_value
   FROM anchors a JOIN establishments o
     ON o.id <> a.id AND o.pt IS NOT NULL
-   AND o.latitude BETWEEN a.latitude - 0.005 AND a.latitude + 0.005
-   AND o.longitude BETWEEN a.longitude - 0.005 AND a.longitude + 0.005
-  WHERE sqrt((o.longitude - a.longitude) * (o.longitude - a.longitude)
-             + (o.latitude - a.latitude) * (o.latitude - a.latitude)) * 111195.08 <= 150),
+   AND {_ON_GROUND if on_ground else _IN_BOX}),
 g AS (
   SELECT id, first(mx) AS mx, first(my) AS my,
     CAST(count(*) FILTER (WHERE business_type = 'Retailers - supermarkets/hypermarkets') AS INTEGER) AS nb_retail_big,

@@ -195,15 +195,19 @@ def hex_site_scores_by_viewport_job(spark: SparkSession, base_dir: str) -> DataF
     return hex_site_scores_by_viewport(est, vps, tables.score_models(spark, base_dir))
 
 
-def _hex_cte(viewport: str = "metro", radius: int = 150) -> str:
-    """DuckDB CTEs assigning the viewport's snapped-box points to hexagons (reference SQL)."""
+def _hex_cte(viewport: str = "metro", radius: int = 150, exact: bool = False) -> str:
+    """DuckDB CTEs assigning a viewport's points to hexagons (reference SQL): those of its snapped box, or
+    with ``exact`` those of its envelope, in hexagons of the radius itself."""
     from hygeo.plans.viewport_jobs import _HAVERSINE, VIEWPORTS_PARSED_CTE
     dy = _HAVERSINE.format(x1="corner_x", y1="corner_y", x2="corner_x", y2="ymax")
+    corner = ["xmin", "ymin"] if exact else ["CAST(floor(xmin) AS DOUBLE)", "CAST(floor(ymin) AS DOUBLE)"]
+    width = f"sqrt(3) * {radius}" if exact else f"CASE WHEN x1 - x0 = 0 THEN 2.0 * {radius} ELSE (x1 - x0) / n END"
+    columns = "CAST(floor((x1 - x0) / w) AS BIGINT) + 2" if exact else "n + 1"
     return f"""{VIEWPORTS_PARSED_CTE},
 gs AS (
   SELECT corner_x, corner_y, xmax, ymax,
          CAST(trunc(greatest({dy} / (2 * {radius}), 1.0)) AS BIGINT) AS n
-  FROM (SELECT CAST(floor(xmin) AS DOUBLE) AS corner_x, CAST(floor(ymin) AS DOUBLE) AS corner_y, xmax, ymax
+  FROM (SELECT {corner[0]} AS corner_x, {corner[1]} AS corner_y, xmax, ymax
         FROM vp WHERE name = '{viewport}')),
 hp AS (
   SELECT e.id, e.business_type, e.rating_value, e.business_name,
@@ -212,8 +216,8 @@ hp AS (
   WHERE e.pt IS NOT NULL AND e.longitude BETWEEN gs.corner_x AND gs.xmax
     AND e.latitude BETWEEN gs.corner_y AND gs.ymax AND abs(e.pt.y) < 85.06),
 grid AS (
-  SELECT x0, y0, w, w / sqrt(3) AS s, n + 1 AS n_cols
-  FROM (SELECT x0, y0, n, CASE WHEN x1 - x0 = 0 THEN 2.0 * {radius} ELSE (x1 - x0) / n END AS w
+  SELECT x0, y0, w, w / sqrt(3) AS s, {columns} AS n_cols
+  FROM (SELECT x0, x1, y0, n, {width} AS w
         FROM (SELECT min(mx) AS x0, max(mx) AS x1, min(my) AS y0 FROM hp), gs)),
 h0 AS (SELECT hp.*, grid.*, floor((my - y0) / (1.5 * s)) AS ra, floor((my - y0) / (1.5 * s)) + 1 AS rb FROM hp, grid),
 h1 AS (SELECT h0.*,
@@ -277,12 +281,19 @@ def piecewise_model_score_sql() -> str:
     return f"WITH {_hex_cte()}{_score_cte()} SELECT cell_id, raw_score FROM scored"
 
 
-def hex_site_scores_sql() -> str:
-    shape = ("[list_transform(range(0, 7), lambda k: struct_pack("
-             "x := degrees((cx + s * cos(radians(30.0 + (k % 6) * 60.0))) / 6378137.0), "
-             "y := degrees(2 * atan(exp((cy + s * sin(radians(30.0 + (k % 6) * 60.0))) / 6378137.0)) - pi() / 2)))]")
-    return f"""WITH {_hex_cte()}{_score_cte()}
-SELECT cell_id AS id, {shape} AS shape, CAST(floor(least(raw_score + 0.2, 0.92) * 10) AS DOUBLE) AS site_score,
+_OUTLINE = ("[list_transform(range(0, 7), lambda k: struct_pack("
+            "x := degrees((cx + s * cos(radians(30.0 + (k % 6) * 60.0))) / 6378137.0), "
+            "y := degrees(2 * atan(exp((cy + s * sin(radians(30.0 + (k % 6) * 60.0))) / 6378137.0)) - pi() / 2)))]")
+
+
+def hex_cell_outline_sql() -> str:
+    return (f"WITH {_hex_cte()}, one AS (SELECT cell_id, first(cx) AS cx, first(cy) AS cy, first(s) AS s FROM hex GROUP BY cell_id) "
+            f"SELECT cell_id, {_OUTLINE} AS shape FROM one")
+
+
+def hex_site_scores_sql(exact: bool = False) -> str:
+    return f"""WITH {_hex_cte(exact=exact)}{_score_cte()}
+SELECT cell_id AS id, {_OUTLINE} AS shape, CAST(floor(least(raw_score + 0.2, 0.92) * 10) AS DOUBLE) AS site_score,
        nb_retail_big, nb_retail_small, nb_bar, nb_sandwich, nb_restaurant, nb_lt_3, nb_restaurant_5,
        CAST(trunc(avg_bar) AS INTEGER) AS avg_bar, 150 AS radius
 FROM scored WHERE raw_score > 0.1"""

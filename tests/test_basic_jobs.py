@@ -31,6 +31,9 @@ SQL_CASES = [
     (hexsites.piecewise_model_score_job, hexsites.piecewise_model_score_sql()),
     (hexsites.hex_site_scores_job, hexsites.hex_site_scores_sql()),
     (clusters.dbscan_labels_job, clusters.DBSCAN_LABELS_SQL),
+    (hexsites.hex_cell_outline_job, hexsites.hex_cell_outline_sql()),
+    (hexsites.hex_site_scores_exact_grid_job, hexsites.hex_site_scores_sql(exact=True)),
+    (catchment.catchment_profile_haversine_job, catchment.catchment_profile_sql(on_ground=True)),
 ]
 
 
