@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ BLOCK_TEXTS = 1024
 #: Regions up to this size are compared directly.
 DIRECT_TEXTS = 96
 PIVOTS = 8
+#: Rows in one batch of keys.
+KEY_ROWS = 1 << 16
 #: Rows up to which the ids of gathered texts are broadcast to the scan of the texts.
 BROADCAST_ROWS = 2_000_000
 
@@ -133,36 +136,44 @@ def _set_hashes(row: np.ndarray, h: np.ndarray, count: int) -> np.ndarray:
     return mix(sums)
 
 
-def _describe(percent: int, size: int):
+def _describe(size: int):
+    """Size and hash of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 row, h = shingle_sets(texts, size)
-                n = np.bincount(row, minlength=len(texts))
-                at, keys = signatures(row, h, n, percent)
-                node = _set_hashes(row, h, len(texts)).view(np.int64)
-                # Within a block, one set stands for all that share a key, so a key of very many sets
-                # leaves each block once.
-                order = np.lexsort((node[at], keys))
-                at, keys = at[order], keys[order].view(np.int64)
-                first = np.ones(len(keys), dtype=bool)
-                first[1:] = keys[1:] != keys[:-1]
-                hub = node[at[first]][np.cumsum(first) - 1]
-                near = node[at] != hub
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(texts.first, len(texts)),
-                    pa.array(n.astype(np.int64)),
-                    pa.array(node),
-                    _lists(at[first], keys[first], len(texts)),
-                    _lists(*np.unique(np.stack([at[near], hub[near]]), axis=1), len(texts)),
-                ], names=["doc_id", "n_shingles", "node", "keys", "near"])
+                    pa.array(np.bincount(row, minlength=len(texts)).astype(np.int64)),
+                    pa.array(_set_hashes(row, h, len(texts)).view(np.int64)),
+                ], names=["doc_id", "n_shingles", "node"])
     return run
 
 
-def _lists(row: np.ndarray, value: np.ndarray, count: int) -> pa.Array:
-    """The values of each of count rows."""
-    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=count))])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(value[np.argsort(row, kind="stable")]))
+def _show_keys(percent: int, size: int):
+    """(node, key) rows such that any two linked sets are joined by a chain of shared keys."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (texts for batch in batches for texts in text_blocks(batch.column("text")))
+        for number, texts in enumerate(blocks):
+            row, h = shingle_sets(texts, size)
+            at, keys = signatures(row, h, np.bincount(row, minlength=len(texts)), percent)
+            node = _set_hashes(row, h, len(texts))[at]
+            # Within a block, one set stands for all that share a key, so a key of very many sets leaves
+            # each block once. The others share a key of this block with it instead.
+            order = np.lexsort((node, keys))
+            node, keys = node[order], keys[order]
+            first = np.ones(len(keys), dtype=bool)
+            first[1:] = keys[1:] != keys[:-1]
+            hub = node[first][np.cumsum(first) - 1]
+            near = np.unique(np.stack([node[node != hub], hub[node != hub]]), axis=1)
+            hubs = np.unique(near[1])
+            salt = mix(np.uint64([(TaskContext.get().partitionId() << 32) + number]))
+            nodes = np.concatenate([node[first], near[0], hubs])
+            shown = np.concatenate([keys[first], mix(near[1] ^ salt), mix(hubs ^ salt)])
+            for low in range(0, len(nodes), KEY_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(x[low : low + KEY_ROWS].view(np.int64)) for x in (nodes, shown)],
+                                                 names=["node", "key"])
+    return run
 
 
 class _Region:
@@ -301,14 +312,14 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT, size: int =
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = checkpoint(documents.mapInArrow(
-        _describe(percent, size), "doc_id long, n_shingles long, node long, keys array<long>, near array<long>"))
+    described = checkpoint(documents.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long"))
     sets = described.filter("n_shingles > 0")
 
-    # A window needs one shuffle of the keys; grouping them and joining the groups back takes two.
+    # Keys are the bulk of the data. They go straight into one shuffle and are stored nowhere else, which
+    # costs a second reading of the texts. Grouping them and joining the groups back would take two shuffles.
     hub = F.min("node").over(Window.partitionBy("key"))
-    near = (sets.select("node", F.explode("keys").alias("key")).select(F.col("node").alias("u"), hub.alias("v")).filter("u <> v")
-            .unionByName(sets.select(F.col("node").alias("u"), F.explode("near").alias("v"))))
+    near = (documents.select("text").mapInArrow(_show_keys(percent, size), "node long, key long")
+            .select(F.col("node").alias("u"), hub.alias("v")).filter("u <> v"))
     regions = checkpoint(component_roots(near).withColumnRenamed("root", "region"))
 
     sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("texts"))
