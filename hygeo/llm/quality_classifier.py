@@ -52,11 +52,15 @@ def _fit(table: pa.Table) -> np.ndarray:
     examples = []
     for texts in text_blocks(table.column("text")):
         row, index = ngram_features(texts)
-        key, count = np.unique(row * SIZE + index, return_counts=True)
-        edges = np.searchsorted(key, np.arange(len(texts) + 1) * SIZE)
-        for a, b in zip(edges[:-1], edges[1:]):
-            value = count[a:b] / np.sqrt(max(count[a:b].sum(), 1))
-            examples.append((np.append(0, key[a:b] % SIZE), np.append(1.0, value).astype(np.float32)))
+        # Each text starts with the bias. Texts are parts of one array a block, which is freed as a whole.
+        bias = np.arange(len(texts)) * SIZE
+        key, count = np.unique(np.concatenate([bias, row * SIZE + index]), return_counts=True)
+        edges = np.append(np.searchsorted(key, bias), len(key))
+        total = np.maximum(np.bincount(row, minlength=len(texts)), 1)
+        value = (count / np.sqrt(np.repeat(total, np.diff(edges)))).astype(np.float32)
+        value[edges[:-1]] = 1
+        key = (key % SIZE).astype(np.int32)
+        examples += [(key[a:b], value[a:b]) for a, b in zip(edges[:-1], edges[1:])]
     model, order = Ftrl(SIZE, alpha=0.5, l1=0.05, l2=0.1), np.random.default_rng(7)
     for _ in range(EPOCHS):
         for i in order.permutation(len(examples)):

@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Bytes hashed at a time.
+PIECE_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -75,9 +77,10 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
         first = last
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _BASE), np.full(n, _BASE_INVERSE)
+@lru_cache(maxsize=None)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse for the places of one piece."""
+    up, down = np.full(PIECE_BYTES, _BASE), np.full(PIECE_BYTES, _BASE_INVERSE)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
@@ -90,12 +93,23 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """Hash of each byte range [start, end) of data."""
-    n = len(data)
-    up, down = _powers(max(2 * BLOCK_BYTES, 1 << n.bit_length()))
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * up[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+    """Hash of each byte range [start, end) of data.
+
+    Sums are taken piece by piece, so only they are as long as the data.
+    """
+    up, down = _powers()
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    undo = []
+    for first in range(0, len(data) + 1, PIECE_BYTES):
+        last = min(first + PIECE_BYTES, len(data))
+        part = codes[data[first:last]]
+        part *= up[: last - first]
+        part *= np.uint64(pow(int(_BASE), first, 1 << 64))
+        np.cumsum(part, out=sums[first + 1 : last + 1])
+        sums[first + 1 : last + 1] += sums[first]
+        undo.append(pow(int(_BASE_INVERSE), first, 1 << 64))
+    back = down[start % PIECE_BYTES] * np.array(undo, dtype=np.uint64)[start // PIECE_BYTES]
+    return mix((sums[end] - sums[start]) * back + (end - start).astype(np.uint64))
 
 
 def words_of(texts: Texts, lower: bool = False) -> Words:
