@@ -38,7 +38,9 @@ SHINGLE_WORDS = 3
 #: Two texts link when 100 * intersection >= PERCENT * union of their shingle sets.
 PERCENT = 90
 #: Texts in one block of a large region; a task compares two blocks at most.
-BLOCK_TEXTS = 1024
+BLOCK_TEXTS = 2048
+#: Texts compared with all others at a time.
+STRIP_TEXTS = 512
 #: Regions up to this size are compared directly.
 DIRECT_TEXTS = 96
 PIVOTS = 8
@@ -106,13 +108,22 @@ def _part_keys(row: np.ndarray, h: np.ndarray, parts: np.ndarray) -> tuple[np.nd
     return mix(sums + number.astype(np.uint64)), np.bincount(place, minlength=base[-1])
 
 
-def signatures(row: np.ndarray, h: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) pairs such that any two linked sets share a key."""
-    starts, last, dealt = _size_classes(percent)
-    own = np.searchsorted(starts, n, side="right") - 1
+def _own_class(n: np.ndarray, percent: int) -> np.ndarray:
+    return np.searchsorted(_size_classes(percent)[0], n, side="right") - 1
+
+
+def _members(node: np.ndarray, size_class: np.ndarray) -> np.ndarray:
+    """Names of sets within a size class, so that chains of shared keys don't run on from class to class."""
+    return mix(node ^ mix(size_class.astype(np.uint64) + np.uint64(91)))
+
+
+def signatures(row: np.ndarray, h: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, key, size class) such that any two linked sets share a key, in the class of the smaller one."""
+    _, last, dealt = _size_classes(percent)
+    own = _own_class(n, percent)
     # Place of each shingle in its set, which is in hash order.
     place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(n)))[row]
-    rows, keys = [], []
+    rows, keys, classes = [], [], []
     for shift in (0, 1):
         group = own - shift
         used = (n > 0) & (group >= 0)
@@ -127,7 +138,8 @@ def signatures(row: np.ndarray, h: np.ndarray, n: np.ndarray, percent: int) -> t
         first = scarce[row] & (place <= n[row] - -(-n[row] * percent // 100))
         rows.append(row[first])
         keys.append(mix(h[first] ^ mix(salt[row[first]])))
-    return np.concatenate(rows), np.concatenate(keys)
+        classes += [group[owner], group[row[first]]]
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(classes)
 
 
 def _set_hashes(row: np.ndarray, h: np.ndarray, count: int) -> np.ndarray:
@@ -136,28 +148,29 @@ def _set_hashes(row: np.ndarray, h: np.ndarray, count: int) -> np.ndarray:
     return mix(sums)
 
 
-def _describe(size: int):
-    """Size and hash of each text's set."""
+def _describe(percent: int, size: int):
+    """Size and hash of each text's set, and its names in its own size class and in the class below."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
                 row, h = shingle_sets(texts, size)
+                n, node = np.bincount(row, minlength=len(texts)), _set_hashes(row, h, len(texts))
+                own = _own_class(n, percent)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(texts.first, len(texts)),
-                    pa.array(np.bincount(row, minlength=len(texts)).astype(np.int64)),
-                    pa.array(_set_hashes(row, h, len(texts)).view(np.int64)),
-                ], names=["doc_id", "n_shingles", "node"])
+                    batch.column("doc_id").slice(texts.first, len(texts)), pa.array(n.astype(np.int64)),
+                    *(pa.array(x.view(np.int64)) for x in (node, _members(node, own), _members(node, own - 1))),
+                ], names=["doc_id", "n_shingles", "node", "own", "below"])
     return run
 
 
 def _show_keys(percent: int, size: int):
-    """(node, key) rows such that any two linked sets are joined by a chain of shared keys."""
+    """(member, key) rows such that any two linked sets are joined by a chain of shared keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (texts for batch in batches for texts in text_blocks(batch.column("text")))
         for number, texts in enumerate(blocks):
             row, h = shingle_sets(texts, size)
-            at, keys = signatures(row, h, np.bincount(row, minlength=len(texts)), percent)
-            node = _set_hashes(row, h, len(texts))[at]
+            at, keys, size_class = signatures(row, h, np.bincount(row, minlength=len(texts)), percent)
+            node = _members(_set_hashes(row, h, len(texts))[at], size_class)
             # Within a block, one set stands for all that share a key, so a key of very many sets leaves
             # each block once. The others share a key of this block with it instead.
             order = np.lexsort((node, keys))
@@ -172,7 +185,7 @@ def _show_keys(percent: int, size: int):
             shown = np.concatenate([keys[first], mix(near[1] ^ salt), mix(hubs ^ salt)])
             for low in range(0, len(nodes), KEY_ROWS):
                 yield pa.RecordBatch.from_arrays([pa.array(x[low : low + KEY_ROWS].view(np.int64)) for x in (nodes, shown)],
-                                                 names=["node", "key"])
+                                                 names=["member", "key"])
     return run
 
 
@@ -234,10 +247,19 @@ class _Region:
             a, b = np.searchsorted(column, [low, low + step])
             has = np.zeros((len(texts), min(step, len(names) - low)), dtype=np.float32)
             has[row[a:b], column[a:b] - low] = 1
-            shared += (has * self.weight[names[low : low + step]]) @ has.T
+            for top in range(0, len(texts), STRIP_TEXTS):
+                strip = slice(top, top + STRIP_TEXTS)
+                shared[strip] += (has[strip] * self.weight[names[low : low + step]]) @ has.T
         n = self.n[texts]
-        i, j = np.nonzero(np.triu(self.linked(shared, n[:, None], n[None, :]), 1))
-        self.unite(texts[i], texts[j])
+        group = np.array([self.find(int(i)) for i in texts])
+        for top in range(0, len(texts), STRIP_TEXTS):
+            strip = slice(top, top + STRIP_TEXTS)
+            for i, near in enumerate(self.linked(shared[strip], n[strip, None], n[None, :]), top):
+                met = group[near]
+                if (met != group[i]).any():
+                    met = np.append(met, group[i])
+                    group[np.isin(group, met)] = met.min()
+        self.unite(texts, group)
 
     def join(self, texts: np.ndarray) -> None:
         if len(texts) < 2 or len({self.find(int(i)) for i in texts}) == 1:
@@ -312,19 +334,22 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT, size: int =
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = checkpoint(documents.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long"))
+    described = checkpoint(documents.mapInArrow(_describe(percent, size), "doc_id long, n_shingles long, node long, own long, below long"))
     sets = described.filter("n_shingles > 0")
 
     # Keys are the bulk of the data. They go straight into one shuffle and are stored nowhere else, which
     # costs a second reading of the texts. Grouping them and joining the groups back would take two shuffles.
-    hub = F.min("node").over(Window.partitionBy("key"))
-    near = (documents.select("text").mapInArrow(_show_keys(percent, size), "node long, key long")
-            .select(F.col("node").alias("u"), hub.alias("v")).filter("u <> v"))
-    regions = checkpoint(component_roots(near).withColumnRenamed("root", "region"))
-
-    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("texts"))
-    one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    gathered = checkpoint(regions.join(sizes, "region").join(one_each, "node").select(
+    hub = F.min("member").over(Window.partitionBy("key"))
+    near = (documents.select("text").mapInArrow(_show_keys(percent, size), "member long, key long")
+            .select(F.col("member").alias("u"), hub.alias("v")).filter("u <> v"))
+    regions = component_roots(near).select(F.col("node").alias("member"), F.col("root").alias("region"))
+
+    # Sets of one class meet in that class, so a region of another class needs one of its own sets.
+    one_each = sets.groupBy("node", "own", "below").agg(F.min("doc_id").alias("doc_id"))
+    placed = checkpoint(one_each.select("doc_id", "node", F.col("own").alias("of"), F.explode(F.array("own", "below")).alias("member"))
+                        .join(regions, "member"))
+    sizes = placed.groupBy("region").agg(F.count(F.lit(1)).alias("texts"), F.max(F.col("member") == F.col("of")).alias("used"))
+    gathered = checkpoint(placed.join(sizes.filter("used"), "region").select(
         "doc_id", "node", "region", F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int").alias("blocks")))
     # Rows after a text is copied to every block of its region.
     count = gathered.agg(F.sum("blocks")).first()[0] or 0
