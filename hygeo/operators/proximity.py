@@ -84,6 +84,26 @@ def _columns(lat_row: Column, height: float) -> Column:
     return F.least(F.lit(height) / F.greatest(F.cos(F.radians(F.least(widest, F.lit(90.0)))), F.lit(1e-9)), F.lit(360.0))
 
 
+def in_cells(points: DataFrame, height: float) -> DataFrame:
+    """``points`` (lon, lat) with the row and column of their cell of ``height`` degrees."""
+    return points.withColumn("row", F.floor(F.col("lat") / height)).withColumn(
+        "column", F.floor(F.col("lon") / _columns(F.col("row"), height)))
+
+
+def cells_in_reach(points: DataFrame, radius_m: float, height: float) -> DataFrame:
+    """``points`` (lon, lat) once for every cell that may hold a place at most ``radius_m`` away."""
+    reach = math.degrees(radius_m / SPHERE_RADIUS_M) * (1 + 1e-9) + 1e-12
+    phi = F.radians(F.least(F.abs(F.col("lat")) + reach, F.lit(89.999999)))
+    wide = F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(math.sin(radius_m / (2 * SPHERE_RADIUS_M))) / F.cos(phi)))) * (1 + 1e-9) + 1e-12
+    sides = F.array_compact(F.array(F.col("lon"), F.when(F.col("lon") - wide < -180, F.col("lon") + 360), F.when(F.col("lon") + wide > 180, F.col("lon") - 360)))
+    return (points.select("*", wide.alias("wide"), F.explode(sides).alias("side"))
+            .withColumn("row", F.explode(F.sequence(F.floor((F.col("lat") - reach) / height), F.floor((F.col("lat") + reach) / height))))
+            .withColumn("width", _columns(F.col("row"), height))
+            .withColumn("column", F.explode(F.sequence(F.floor((F.col("side") - F.col("wide")) / F.col("width")),
+                                                       F.floor((F.col("side") + F.col("wide")) / F.col("width")))))
+            .drop("wide", "side", "width"))
+
+
 def groups_within(points: DataFrame, radius_m: float, keys: list[str]) -> DataFrame:
     """Connected groups of points with equal ``keys`` that lie at most ``radius_m`` apart: id, group_id.
 
@@ -92,10 +112,7 @@ def groups_within(points: DataFrame, radius_m: float, keys: list[str]) -> DataFr
     and only points of different cells are measured; each cell counts as one from then on.
     """
     height = math.degrees(radius_m / SPHERE_RADIUS_M) / math.sqrt(2) * (1 - 1e-9)
-    reach = math.degrees(radius_m / SPHERE_RADIUS_M) * (1 + 1e-9) + 1e-12
-    lat_row = F.floor(F.col("lat") / height)
-    rows = points.select(*keys, "id", "lon", "lat", lat_row.alias("row"),
-                         F.floor(F.col("lon") / _columns(lat_row, height)).alias("column"))
+    rows = in_cells(points.select(*keys, "id", "lon", "lat"), height)
     cell = [*keys, "row", "column"]
     nodes = rows.groupBy(*cell).agg(F.min("id").alias("node"))
     places = rows.select(*cell, "lon", "lat").distinct().join(nodes, cell)
@@ -103,14 +120,7 @@ def groups_within(points: DataFrame, radius_m: float, keys: list[str]) -> DataFr
     several = nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("cells")).filter("cells > 1").select(*keys)
     places = checkpoint(places.join(several, keys, "left_semi"))
 
-    phi = F.radians(F.least(F.abs(F.col("lat")) + reach, F.lit(89.999999)))
-    wide = F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(math.sin(radius_m / (2 * SPHERE_RADIUS_M))) / F.cos(phi)))) * (1 + 1e-9) + 1e-12
-    sides = F.array_compact(F.array(F.col("lon"), F.when(F.col("lon") - wide < -180, F.col("lon") + 360), F.when(F.col("lon") + wide > 180, F.col("lon") - 360)))
-    looks = (places.select(*keys, "node", "lon", "lat", wide.alias("wide"), F.explode(sides).alias("side"))
-             .withColumn("row", F.explode(F.sequence(F.floor((F.col("lat") - reach) / height), F.floor((F.col("lat") + reach) / height))))
-             .withColumn("width", _columns(F.col("row"), height))
-             .withColumn("column", F.explode(F.sequence(F.floor((F.col("side") - F.col("wide")) / F.col("width")),
-                                                        F.floor((F.col("side") + F.col("wide")) / F.col("width"))))))
+    looks = cells_in_reach(places.select(*keys, "node", "lon", "lat"), radius_m, height)
     others = places.select(*cell, F.col("node").alias("v"), F.col("lon").alias("v_lon"), F.col("lat").alias("v_lat"))
     near = haversine_m(F.col("lon"), F.col("lat"), F.col("v_lon"), F.col("v_lat")) <= radius_m
     links = looks.join(others, cell).filter((F.col("node") < F.col("v")) & near).select(F.col("node").alias("u"), "v").distinct()

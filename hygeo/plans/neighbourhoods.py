@@ -1,16 +1,20 @@
-"""What the surroundings of a business tell: excess and risk of low ratings, repeated entries, and
-the distance from promising sites to existing stores."""
+"""What the surroundings of a business tell: excess and risk of low ratings, repeated entries, chains
+that settle together, and the distance from promising sites to existing stores."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygeo.functions.geometry import mercator_lat, mercator_lon
-from hygeo.operators.proximity import groups_within, nearest_join
+from hygeo.functions.geometry import haversine_m, mercator_lat, mercator_lon
+from hygeo.functions.text import name_starts_with
+from hygeo.operators.proximity import cells_in_reach, groups_within, in_cells, nearest_join
 from hygeo.operators.scoring import model_rules, site_band
 from hygeo.plans.catchment import chain_anchors
 from hygeo.plans.hexsites import cell_features, score_cells, snapped_cells
+from hygeo.schema import SPHERE_RADIUS_M
 from hygeo.session import checkpoint
 from hygeo.sources import tables
 
@@ -67,10 +71,42 @@ def low_rating_excess(establishments: DataFrame, viewports: DataFrame, viewport:
                        F.when(deviation > 0, (F.col("n_low") - F.col("n_rated") * share) / deviation).alias("z"))
 
 
+def _plain_name() -> Column:
+    """Business names without differences of case and white space."""
+    return F.trim(F.regexp_replace(F.lower("business_name"), r"\s+", " "))
+
+
+def chain_neighbours(establishments: DataFrame, radius_m: float = 150.0, prefix: str = "pret ", least: int = 5) -> DataFrame:
+    """Chains that settle next to each other: one row per two chains with businesses at most ``radius_m`` apart.
+
+    Businesses with the same name form a chain, as do all whose name starts with ``prefix``; chains with
+    fewer than ``least`` located businesses are left out. near_a counts the businesses of chain_a with one
+    of chain_b nearby, near_b the reverse; affinity is the smaller of their shares of n_a and n_b.
+    """
+    chain = F.when(name_starts_with(F.col("business_name"), prefix), F.lit(prefix)).otherwise(_plain_name())
+    shops = establishments.select(chain.alias("chain"), F.col("pt.x").alias("lon"), F.col("pt.y").alias("lat")) \
+        .filter("chain <> '' and lon is not null and lat is not null")
+    chains = shops.groupBy("chain").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    # Businesses of a chain at the same spot are one place.
+    places = checkpoint(shops.groupBy("chain", "lon", "lat").agg(F.count(F.lit(1)).alias("here")).join(chains, "chain"))
+    height = math.degrees(radius_m / SPHERE_RADIUS_M)
+    others = in_cells(places.select(F.col("chain").alias("other"), F.col("n").alias("other_n"), "lon", "lat"), height) \
+        .withColumnsRenamed({"lon": "other_lon", "lat": "other_lat"})
+    close = haversine_m(F.col("lon"), F.col("lat"), F.col("other_lon"), F.col("other_lat")) <= radius_m
+    met = cells_in_reach(places, radius_m, height).join(others, ["row", "column"]).filter((F.col("chain") != F.col("other")) & close)
+    near = checkpoint(met.select("chain", "n", "other", "other_n", "lon", "lat", "here").distinct()
+                      .groupBy("chain", "n", "other", "other_n").agg(F.sum("here").alias("near")))
+    a = near.filter("chain < other").select(F.col("chain").alias("chain_a"), F.col("other").alias("chain_b"), F.col("n").alias("n_a"),
+                                            F.col("other_n").alias("n_b"), F.col("near").alias("near_a"))
+    b = near.filter("chain > other").select(F.col("other").alias("chain_a"), F.col("chain").alias("chain_b"), F.col("near").alias("near_b"))
+    return a.join(b, ["chain_a", "chain_b"]).select("chain_a", "chain_b", "n_a", "n_b", "near_a", "near_b", F.least(
+        F.col("near_a") / F.col("n_a"), F.col("near_b") / F.col("n_b")).alias("affinity"))
+
+
 def duplicate_businesses(establishments: DataFrame, radius_m: float = 50.0) -> DataFrame:
     """Businesses stored under several ids: the same name, but for case and white space, at most
     ``radius_m`` from each other or from one between them. Returns id, group_id (the smallest id), n."""
-    name = F.trim(F.regexp_replace(F.lower("business_name"), r"\s+", " "))
+    name = _plain_name()
     named = establishments.select("id", F.col("pt.x").alias("lon"), F.col("pt.y").alias("lat"), name.alias("name"))
     return groups_within(named.filter("lon is not null and lat is not null and name <> ''"), radius_m, ["name"])
 
@@ -125,3 +161,7 @@ def duplicate_businesses_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def low_rating_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return low_rating_risk(tables.establishments(spark, base_dir))
+
+
+def chain_neighbours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chain_neighbours(tables.establishments(spark, base_dir))

@@ -1,6 +1,6 @@
 import pytest
 
-from hygeo.plans import catchment, clusters, hexsites, models, profiles, search, viewport_jobs
+from hygeo.plans import catchment, clusters, hexsites, map_tiles, models, profiles, search, viewport_jobs
 from hygeo.sources import tables
 from tests.helpers import assert_same_rows, duck
 
@@ -31,6 +31,7 @@ SQL_CASES = [
     (hexsites.piecewise_model_score_job, hexsites.piecewise_model_score_sql()),
     (hexsites.hex_site_scores_job, hexsites.hex_site_scores_sql()),
     (clusters.dbscan_labels_job, clusters.DBSCAN_LABELS_SQL),
+    (map_tiles.map_tile_counts_job, map_tiles.MAP_TILE_COUNTS_SQL),
     (hexsites.hex_cell_outline_job, hexsites.hex_cell_outline_sql()),
     (hexsites.hex_site_scores_exact_grid_job, hexsites.hex_site_scores_sql(exact=True)),
     (catchment.catchment_profile_haversine_job, catchment.catchment_profile_sql(on_ground=True)),

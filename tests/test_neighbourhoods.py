@@ -85,6 +85,31 @@ def test_duplicate_businesses(spark, sf0001):
     assert len(want) >= 80 and {tuple(r) for r in near.duplicate_businesses(both).collect()} == want
 
 
+def test_chain_neighbours(spark):
+    """Made-up chains, some at the same spot, one with too few shops and one on both sides of longitude 180."""
+    rng = np.random.default_rng(9)
+    names = ["Pret Deli", "PRET BAR", "Café  Uno ", "café uno", "Bun", "bun", "Rare", " ", None]
+    rows = [(names[int(k)], float(1 + 0.02 * x), float(52 + 0.02 * y)) for k, x, y in zip(rng.integers(0, 6, 300), *rng.random((2, 300)).round(2))]
+    rows += [("Rare", 1.0, 52.0)] * 4 + [(" ", 1.0, 52.0)] * 6 + [(None, 1.0, 52.0)] * 6
+    rows += [("East", 179.9999, 0.0)] * 5 + [("West", -179.9999, 0.0)] * 6 + [("Bun", None, None)] * 3
+    est = spark.createDataFrame(rows, "business_name string, x double, y double").withColumn("pt", F.when(F.col("x").isNotNull(), F.struct("x", "y")))
+    shops = collections.defaultdict(list)
+    for name, x, y in rows:
+        if name and name.strip() and x is not None:
+            shops["pret " if name.lower().startswith("pret ") else " ".join(name.lower().split())].append((x, y))
+    shops = {k: np.array(v) for k, v in shops.items() if len(v) >= 5}
+    want = {}
+    for a in shops:
+        for b in shops:
+            if a < b:
+                close = metres(*shops[a].T[:, :, None], *shops[b].T[:, None, :]) <= 150
+                if close.any():
+                    n, m = close.any(axis=1).sum(), close.any(axis=0).sum()
+                    want[a, b] = (len(shops[a]), len(shops[b]), n, m, min(n / len(shops[a]), m / len(shops[b])))
+    got = {(r.chain_a, r.chain_b): tuple(r)[2:] for r in near.chain_neighbours(est).collect()}
+    assert got == want and ("east", "west") in want and len(want) == 4
+
+
 def test_low_rating_excess(spark, sf0001):
     est, vps = tables.establishments(spark, sf0001), tables.viewports(spark, sf0001)
     crowded = est.unionByName(est).unionByName(est)  # three times as many, so that some cells are busy
