@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from hygeo.functions.text import lenient_decimal, lenient_int
 from hygeo.plans import ingest
-from hygeo.sources import feeds, portal
+from hygeo.sources import feeds, portal, tables
 
 FEED_COLS = "file_id long, url string, fetched_at timestamp, landed_at timestamp, http_status int, xml string"
 
@@ -71,6 +71,20 @@ def test_parse_errors_and_latest(spark):
     assert latest == {"u1": (1, 3), "u3": (5, 0)}
 
 
+def test_few_tasks_read_documents_and_all_parse_them(spark, tmp_path):
+    """A reader unpacks all documents of a Parquet page, so few may run at once; parsing is spread."""
+    written = _files(spark, [(i, f"u{i % 5}", 200, SAMPLE) for i in range(40)])
+    for part in range(12):
+        written.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed_files.parquet")
+    stored = tables.feed_files(spark, str(tmp_path))
+    readers = max(1, spark.sparkContext.defaultParallelism // tables.CORES_PER_FEED_READER)
+    assert stored.rdd.getNumPartitions() <= readers
+    usable = feeds.usable_files(stored)
+    assert "Coalesce" in usable._jdf.queryExecution().executedPlan().toString()
+    assert usable.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert usable.count() == 40 and usable.agg(F.sum("n_records")).first()[0] == 120
+
+
 def test_link_extract_rules(spark):
     prefix = "https://feeds.example/open/"
     # Made-up portal page for the test.
