@@ -112,6 +112,12 @@ def test_merge_replaces_sources(spark):
     assert sorted(r.id for r in kept.unionByName(won).collect()) == [3]
 
 
+def test_stream_report_reads_a_table_of_several_files(spark, sf0001, tmp_path):
+    feed_files = tables.feed_files(spark, sf0001)
+    feed_files.repartition(3).write.parquet(f"{tmp_path}/feed_files.parquet")
+    assert rows(feed_stream.stream_load_report_job(spark, str(tmp_path))) == rows(feed_stream.stream_load_report_job(spark, sf0001)) != []
+
+
 def test_streams_match_batch(spark, sf001):
     ff = tables.feed_files(spark, sf001)
     folder = tempfile.mkdtemp(prefix="landed-")
