@@ -4,8 +4,8 @@ Strict patterns with checks (digit counts, number ranges, the Luhn sum) always c
 generators propose further spans, which may overlap: addresses spelled out, numbers without a
 country code, card-like numbers that fail the Luhn sum (a mistyped digit is still a card number).
 Gradient-boosted trees score each proposal from its format and context. They learn from the
-corpus itself: rules vote on a bounded sample of candidates, and held-out candidates give each
-kind the lowest threshold that keeps the asked-for precision.
+corpus itself: rules vote on every candidate, and held-out candidates give each kind the lowest
+threshold that keeps the asked-for precision.
 
 Everything runs as DataFrame and SQL functions.
 """
@@ -23,8 +23,6 @@ from hygeo.session import checkpoint
 from hygeo.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Candidates that the trees are fitted on at most; beyond it a fixed share of them by hash.
-MAX_TRAINING_ROWS = 20_000
 PRECISION = 0.95
 TREES, DEPTH = 12, 4
 
@@ -89,21 +87,19 @@ def _votes() -> Column:
 
 
 def fit_candidates(candidates: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
-    """Boosted trees over described candidates, and a threshold for each kind.
+    """Boosted trees over all described candidates, and a threshold for each kind.
 
+    Three quarters of the candidates, by hash, train the trees, the others measure the precision.
     Without candidates of both labels there is no model. A kind that never reaches the precision
     has no threshold, and nothing is added for it.
     """
-    total = candidates.count()
-    share = min(1.0, MAX_TRAINING_ROWS / max(total, 1))
-    spread = F.pmod(F.xxhash64("match", "before"), F.lit(1_000_000))
-    sample = checkpoint(candidates.filter(spread < int(share * 1_000_000)).withColumn("label", _votes())
-                        .withColumn("fold", F.pmod(F.xxhash64("before", "match", F.lit(1)), F.lit(4))))
-    if sample.filter("fold > 0").select("label").distinct().count() < 2:
+    fold = F.pmod(F.xxhash64("before", "match", F.lit(1)), F.lit(4))
+    voted = checkpoint(candidates.select("family", *FEATURES, _votes().alias("label"), fold.alias("fold")))
+    if voted.filter("fold > 0").select("label").distinct().count() < 2:
         return None, {}
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5, subsamplingRate=0.8).fit(
-        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.filter("fold > 0")))
-    scored = _scored(sample.filter("fold = 0"), model).groupBy("family", F.floor(F.col("score") * 50).alias("bin")).agg(
+    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5).fit(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(voted.filter("fold > 0")))
+    scored = _scored(voted.filter("fold = 0"), model).groupBy("family", F.floor(F.col("score") * 50).alias("bin")).agg(
         F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
     above = Window.partitionBy("family").orderBy(F.desc("bin"))
     rows = (scored.withColumn("precision", F.sum("right").over(above) / F.sum("all").over(above))

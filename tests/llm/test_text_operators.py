@@ -170,6 +170,16 @@ def test_encoder_equals_tokenizer():
         assert ids[starts[i]:starts[i + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_personal_data_learns_from_every_candidate(spark, monkeypatch):
+    """The numbers are made up."""
+    seen = []
+    monkeypatch.setattr(personal_data, "checkpoint", lambda df: seen.append(df.count()) or df)
+    values = [F.lit(1.0).alias(c) for c in personal_data.FEATURES]
+    candidates = spark.range(20_500).select(
+        F.lit("phone").alias("family"), F.col("id").cast("string").alias("match"), F.lit("").alias("before"), F.lit(True).alias("base"), *values)
+    assert personal_data.fit_candidates(candidates) == (None, {}) and seen == [20_500]
+
+
 def test_personal_data_and_secrets(spark, nothing):
     """All addresses, numbers and secrets are made up."""
     text = "é mail a.b@c-d.example or +1 (509) 555-6973, card 4111 1111 1111 1111 at 10.0.0.7 not 999.1.1.1"
