@@ -124,7 +124,7 @@ def test_compiled_polygon_test_equals_array_walk(spark, data_root, monkeypatch):
     base = f"{data_root}/odd"
     est, vps = tables.establishments(spark, base), tables.viewports(spark, base)
     compiled = {(r.viewport_id, r.id) for r in viewport_filter(vps, est).collect()}
-    monkeypatch.setattr(vmod, "MAX_COMPILED_VIEWPORTS", 0)
+    monkeypatch.setattr(vmod, "MAX_BANDS", 1)
     walked = {(r.viewport_id, r.id) for r in viewport_filter(vps, est).collect()}
     assert compiled == walked and len(compiled) > 0
     # Brute force for the ring viewport: inside the shell, outside the hole, never on an edge.
