@@ -85,6 +85,14 @@ def test_few_tasks_read_documents_and_all_parse_them(spark, tmp_path):
     assert usable.count() == 40 and usable.agg(F.sum("n_records")).first()[0] == 120
 
 
+def test_documents_are_never_sorted(spark):
+    """Copies of a file go once it is parsed: sorting documents takes many times the room of their records."""
+    usable = feeds.usable_files(_files(spark, [(1, "u1", 200, SAMPLE), (1, "u1", 200, SAMPLE), (2, "u2", 200, SAMPLE)]))
+    plan = usable._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(records" in plan and "first(xml" not in plan
+    assert sorted((r.file_id, r.n_records) for r in usable.collect()) == [(1, 3), (2, 3)]
+
+
 def test_link_extract_rules(spark):
     prefix = "https://feeds.example/open/"
     # Made-up portal page for the test.
@@ -157,7 +165,10 @@ def test_text_around_the_root_element(spark):
     empty = "<F><Establishments></Establishments></F>"
     good = [empty + "<!-- end -->", empty + "<!-- </F> -->", empty + " <!-- a --> <?b </F>?><!-- </F> -->\n", empty.replace("</F>", "</F >"), "<?xml version='1.0'?><?style a?>" + empty,
             "<!DOCTYPE F>" + empty, empty + " " * 5000, "<F/>", SAMPLE + "\n<?end?>\n"]
-    bad = [empty + "<x/>", empty + "x", "x" + empty, "<F><Establishments></F>", ""]
+    long, name = f"<!--{' F>' * 2000}-->", "F" * 3000
+    good += [long + empty, empty + long, long + empty + long, f"<{name}></{name}>", f"<{name}/>"]
+    bad = [empty + "<x/>", empty + "x", "x" + empty, "<F><Establishments></F>", "", long + empty + "x" + long,
+           f"<{name}></{name[1:]}>"]
     files = _files(spark, [(i, "u", 200, x) for i, x in enumerate(good + bad)])
     wrong = {r.file_id for r in feeds.parse_errors(files).collect()}
     assert wrong == set(range(len(good), len(good + bad)))
