@@ -18,7 +18,7 @@ def rating_history(feed_files: DataFrame) -> DataFrame:
     """
     usable = parsed_usable(feed_files)
     in_order = Window.partitionBy("url").orderBy("fetched_at", "file_id")
-    fetches = usable.select("url", "file_id", "fetched_at").select(
+    fetches = usable.filter("part = 0").select("url", "file_id", "fetched_at").select(
         "file_id", "fetched_at", F.row_number().over(in_order).alias("fetch"),
         F.lead("fetched_at").over(in_order).alias("next_at"))
     records = validate_records(feeds.flatten_records(feeds.scan_records(usable))).filter(F.col("reason").isNull())

@@ -93,6 +93,28 @@ def test_documents_are_never_sorted(spark):
     assert sorted((r.file_id, r.n_records) for r in usable.collect()) == [(1, 3), (2, 3)]
 
 
+def test_large_documents_are_divided_between_records(spark, monkeypatch):
+    """Parts of a made-up document together give what the whole document gives."""
+    record = SAMPLE[SAMPLE.index("  <EstablishmentDetail>"):SAMPLE.index("  <EstablishmentDetail>\n    <FHRSID>2")]
+    many = SAMPLE.replace(record, "".join(record.replace("<FHRSID>1<", f"<FHRSID>{i}<") for i in range(10, 60)))
+    odd = many.replace("<FHRSID>30<", f"<!-- {record * 9} --><FHRSID>30<").replace("<FHRSID>40<", f"<X><![CDATA[{record}{record}]]></X><FHRSID>40<")
+    elsewhere = many.replace("<Establishments>", "<Y><Establishments>").replace("</Establishments>", "</Establishments></Y>")
+    rows = [(1, "u", 200, many), (2, "u", 200, odd), (3, "u", 200, elsewhere), (4, "u", 200, many[:-300]), (5, "u", 200, many + "<x>"),
+            (6, "u", 200, many.replace("<FHRSID>20<", "<FHRSID>20</x><")), (7, "u", 200, "<!DOCTYPE FeedDocument>" + many[many.index("<Feed"):]),
+            (1, "u", 200, many)]
+
+    def outcome():
+        files = _files(spark, rows)
+        return (sorted(map(str, feeds.scan_records(feeds.usable_files(files)).collect())), sorted(map(str, feeds.parse_errors(files).collect())),
+                {(r.file_id, r.n_records) for r in feeds.usable_files(files).collect()})
+
+    whole = outcome()
+    assert whole[2] == {(1, 52), (2, 52), (3, 0), (7, 52)} and len(whole[1]) == 3
+    monkeypatch.setattr(feeds, "PART_BYTES", 2000)
+    assert feeds.divided_files(_files(spark, rows[:1])).count() > 5
+    assert outcome() == whole
+
+
 def test_link_extract_rules(spark):
     prefix = "https://feeds.example/open/"
     # Made-up portal page for the test.
