@@ -1,13 +1,12 @@
 """How the sources of a language differ in the words that they use.
 
-Texts are split at white space into chunks such as ``"word,"``. Few chunks are new, so each distinct
-chunk of the whole corpus is split into terms only once:
-
-1. Tasks count the chunks of each document, in blocks of documents with a shared list of chunks.
-2. The lists make one table of distinct chunks, which are split into terms. A term is in no more
-   documents than its chunks are together, so most rare terms are known and left out here.
-3. Each block meets the terms of its chunks again, which gives exact document and occurrence counts
-   per source; these add up over blocks.
+Texts are split at white space into chunks such as ``"word,"``. Few chunks are new, so the counts of
+terms are found as a product of two factors, block by block of documents:
+
+1. How often each document has each distinct chunk of its block.
+2. The terms of each distinct chunk, which is split only once.
+
+Only counts per source and term leave a task; these add up over blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,33 +27,21 @@ from hygeo.sources.tables import read_table
 BLOCK_BYTES = 16 << 20
 #: Numbers in one table of shares (terms by sources) that a task compares.
 TABLE_CELLS = 1 << 22
-#: A term is a run of letters: A-Z, a-z and everything outside ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 
-#: ``ends``, ``chunk`` and ``times`` hold packed integers.
-BLOCK_SCHEMA = ("block long, lang array<string>, source array<string>, ends binary, chunk binary, times binary, "
-                "chunks array<struct<chunk:string, documents:int>>")
-#: Characters of frequent chunks, with 32 more for each, up to which their table is sent to every task.
-SENT_CHARACTERS = 1 << 26
-
-
-def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """Byte ranges of data as strings."""
-    ends = np.concatenate([[0], np.cumsum(end - start)])
-    places = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
-    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[places]))
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Integers as bytes, all lowest bytes first: the others are mostly zero and take little room when compressed."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+#: A term is a run of letters: A-Z, a-z and everything outside ASCII.
+_IN_TERM = np.zeros(256, dtype=bool)
+_IN_TERM[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[list(LETTERS.encode())] += 32
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int32)
+def _bytes_of(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of data back to back, and where each begins, with the end of the last."""
+    ends = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
+    return data[np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)], ends
 
 
 class _Block:
@@ -63,7 +49,7 @@ class _Block:
 
     def __init__(self) -> None:
         self.bytes = 0
-        self.lang, self.source, self.counts, self.chunks, self.times, self.hashes, self.strings = [], [], [], [], [], [], []
+        self.lang, self.source, self.counts, self.chunks, self.times, self.hashes, self.data, self.sizes = [], [], [], [], [], [], [], []
 
     def add(self, texts: Texts, lang: pa.Array, source: pa.Array) -> None:
         words = words_of(texts)
@@ -73,97 +59,64 @@ class _Block:
         self.chunks.append(pairs % max(len(hashes), 1) + sum(map(len, self.hashes)))
         self.times.append(times)
         self.hashes.append(hashes)
-        self.strings.append(_strings(texts.data, words.start[first], words.end[first]))
+        data, ends = _bytes_of(texts.data, words.start[first], words.end[first])
+        self.data.append(data)
+        self.sizes.append(np.diff(ends))
         self.lang.append(lang)
         self.source.append(source)
         self.bytes += len(texts.data)
 
-    def row(self, number: int) -> pa.RecordBatch:
+    def terms(self) -> pa.RecordBatch:
+        """Documents and occurrences of each term by language and source."""
         _, first, code = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
-        strings = pa.concat_arrays(self.strings).take(pa.array(first)).cast(pa.string())
+        ends = np.cumsum(np.concatenate(self.sizes))
+        data, places = _bytes_of(np.concatenate(self.data), (ends - np.concatenate(self.sizes))[first], ends[first])
+        found = words_of(Texts(0, data, places[:-1], places[1:]), lower=True, gap=~_IN_TERM)
+        hashes, one, term = np.unique(found.hash, return_index=True, return_inverse=True)
+        letters, places = _bytes_of(_LOWER[data], found.start[one], found.end[one])
+        terms = pa.LargeStringArray.from_buffers(len(hashes), pa.py_buffer(places), pa.py_buffer(letters)).cast(pa.string())
+
+        # One entry for each term of each counted chunk.
+        size = np.bincount(found.row, minlength=len(first))
         chunk = code[np.concatenate(self.chunks)]
-        documents = np.bincount(chunk, minlength=len(strings)).astype(np.int32)
-        # Frequent chunks get the small numbers.
-        order = np.argsort(-documents, kind="stable")
-        number_of = np.empty(len(order), dtype=np.int32)
-        number_of[order] = np.arange(len(order))
-        strings, documents, chunk = strings.take(pa.array(order)), documents[order], number_of[chunk]
-        lists = [pa.concat_arrays(self.lang), pa.concat_arrays(self.source), pa.StructArray.from_arrays([strings, pa.array(documents)], names=["chunk", "documents"])]
-        lang, source, chunks = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)
-        ends, chunk, times = (pa.array([_packed(x)]) for x in (
-            np.cumsum(np.concatenate(self.counts)), chunk, np.concatenate(self.times)))
-        return pa.RecordBatch.from_arrays([pa.array([number]), lang, source, ends, chunk, times, chunks],
-                                          names=["block", "lang", "source", "ends", "chunk", "times", "chunks"])
-
-
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+        each = size[chunk]
+        place = np.arange(each.sum()) + np.repeat((np.cumsum(size) - size)[chunk] - (np.cumsum(each) - each), each)
+        document = np.repeat(np.repeat(np.arange(sum(map(len, self.counts))), np.concatenate(self.counts)), each)
+        width = max(len(hashes), 1)
+        pairs, of = np.unique(document * width + term[place], return_inverse=True)
+        times = np.bincount(of, np.repeat(np.concatenate(self.times), each), len(pairs))
+
+        lang, source = (pa.concat_arrays(column).dictionary_encode() for column in (self.lang, self.source))
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        keys, of = np.unique(group[pairs // width] * width + pairs % width, return_inverse=True)
+        group = keys // width
+        return pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array(group // len(source.dictionary))), source.dictionary.take(pa.array(group % len(source.dictionary))),
+             terms.take(pa.array(keys % width)), pa.array(np.bincount(of, minlength=len(keys)).astype(np.int64)),
+             pa.array(np.bincount(of, times, len(keys)).astype(np.int64))], names=["lang", "source", "term", "documents", "times"])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = _Block()
     for batch in batches:
         lang, source = batch.column("lang"), batch.column("source")
         for texts in text_blocks(batch.column("text")):
             block.add(texts, lang.slice(texts.first, len(texts)), source.slice(texts.first, len(texts)))
             if block.bytes >= BLOCK_BYTES:
-                yield block.row(number)
-                number, block = number + 1, _Block()
+                yield block.terms()
+                block = _Block()
     if block.counts:
-        yield block.row(number)
-
-
-def _count_terms(blocks: pa.Table, found: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term by language and source in one block."""
-    lang, source = (blocks.column(name).combine_chunks().flatten().dictionary_encode() for name in ("lang", "source"))
-    ends, chunk, times = (_unpacked(blocks.column(name)[0].as_py()) for name in ("ends", "chunk", "times"))
-    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-    document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-
-    found = found.sort_by("number")
-    terms = found.column("term").combine_chunks().dictionary_encode()
-    size = np.bincount(found.column("number").to_numpy(), minlength=chunk.max(initial=0) + 1)
-    start = np.cumsum(size) - size
-    # One entry per term of each counted chunk.
-    each = size[chunk]
-    before = np.cumsum(each) - each
-    place = np.repeat(start[chunk] - before, each) + np.arange(each.sum())
-    term = terms.indices.to_numpy()[place].astype(np.int64)
-    document, times = np.repeat(document, each), np.repeat(times, each) * found.column("in_chunk").to_numpy()[place]
-
-    width = max(len(terms.dictionary), 1)
-    keys, place = np.unique(group[document] * width + term, return_inverse=True)
-    occurrences = np.zeros(len(keys), dtype=np.int64)
-    np.add.at(occurrences, place, times)
-    once = np.unique(document * width + term)
-    documents = np.bincount(np.searchsorted(keys, group[once // width] * width + once % width), minlength=len(keys))
-    of = keys // width
-    return pa.table({
-        "lang": lang.dictionary.take(pa.array(of // max(len(source.dictionary), 1))),
-        "source": source.dictionary.take(pa.array(of % max(len(source.dictionary), 1))),
-        "term": terms.dictionary.take(pa.array(keys % width)), "documents": documents.astype(np.int64), "times": occurrences})
-
-
-def term_counts(documents: DataFrame, min_documents: int = 1) -> DataFrame:
+        yield block.terms()
+
+
+def term_counts(documents: DataFrame) -> DataFrame:
     """lang, source, term, documents, times: in how many documents a term occurs, and how often.
 
-    Null texts, languages and sources are read as ''. Texts without terms add no rows. Terms in fewer than
-    ``min_documents`` documents of the whole table may be left out.
+    Null texts, languages and sources are read as ''. Texts without terms add no rows.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     read = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    path = fresh_path(spark, "chunks")
-    read.mapInArrow(_count_chunks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
-    listed = spark.read.parquet(path).select("block", F.posexplode("chunks").alias("number", "_")).select("block", "number", "_.*")
-    lower = F.translate("chunk", LETTERS, LETTERS.lower())
-    split = (listed.groupBy("chunk").agg(F.sum("documents").alias("documents"))
-             .select("chunk", "documents", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
-             .groupBy("chunk", "term").agg(F.max("documents").alias("documents"), F.count(F.lit(1)).alias("in_chunk")))
-    frequent = split.groupBy("term").agg(F.sum("documents").alias("at_most")).filter(F.col("at_most") >= min_documents)
-    known = checkpoint(split.join(frequent, "term").select("chunk", "term", "in_chunk"))
-    if (known.agg(F.sum(F.length("chunk") + F.length("term") + 32)).first()[0] or 0) <= SENT_CHARACTERS:
-        known = F.broadcast(known)
-    found = listed.drop("documents").join(known, "chunk").drop("chunk")
-    counted = spark.read.parquet(path).drop("chunks").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        _count_terms, "lang string, source string, term string, documents long, times long")
+    counted = read.mapInArrow(_count_terms, "lang string, source string, term string, documents long, times long")
     return counted.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("times"))
 
 
@@ -197,7 +150,7 @@ def source_differences(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     spark = documents.sparkSession
     path = fresh_path(spark, "term-counts")
-    term_counts(documents, min_documents).write.parquet(path)
+    term_counts(documents).write.parquet(path)
     counts = spark.read.parquet(path)
     kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("lang_times"))
     kept = kept.filter(F.col("documents") >= min_documents).select("lang", "term", "lang_times")

@@ -100,6 +100,11 @@ def test_source_differences_equal_brute_force(corpus, monkeypatch, least, top):
     assert set(got) == differences(corpus.collect(), least, top)
 
 
+def test_only_sums_are_shuffled_to_count_terms(corpus):
+    plan = source_terms.term_counts(corpus)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1 and "CoGroup" not in plan
+
+
 def test_no_documents_have_no_differences(corpus):
     assert source_terms.source_differences(corpus.limit(0)).count() == 0
 
