@@ -4,8 +4,8 @@ Strict patterns with checks (digit counts, number ranges, the Luhn sum) always c
 generators propose further spans, which may overlap: addresses spelled out, numbers without a
 country code, card-like numbers that fail the Luhn sum (a mistyped digit is still a card number).
 Gradient-boosted trees score each proposal from its format and context. They learn from the
-corpus itself: rules vote on every candidate, and held-out candidates give each kind the lowest
-threshold that keeps the asked-for precision.
+corpus itself: rules vote on every candidate, and each kind gets the lowest threshold that keeps the
+asked-for precision over all candidates.
 
 Everything runs as DataFrame and SQL functions.
 """
@@ -86,25 +86,30 @@ def _votes() -> Column:
     return (F.col("base") | (free & usual)).cast("double")
 
 
+def _fit(voted: DataFrame) -> GBTClassificationModel:
+    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5).fit(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(voted))
+
+
 def fit_candidates(candidates: DataFrame) -> tuple[GBTClassificationModel | None, dict[str, float]]:
     """Boosted trees over all described candidates, and a threshold for each kind.
 
-    Three quarters of the candidates, by hash, train the trees, the others measure the precision.
-    Without candidates of both labels there is no model. A kind that never reaches the precision
-    has no threshold, and nothing is added for it.
+    The thresholds come from all candidates too: each half, by hash, is scored by trees that learned
+    from the other half, so no candidate is judged by trees that know it. Without candidates of both
+    labels in each half there is no model. A kind that never reaches the precision has no threshold,
+    and nothing is added for it.
     """
-    fold = F.pmod(F.xxhash64("before", "match", F.lit(1)), F.lit(4))
-    voted = checkpoint(candidates.select("family", *FEATURES, _votes().alias("label"), fold.alias("fold")))
-    if voted.filter("fold > 0").select("label").distinct().count() < 2:
+    half = F.pmod(F.xxhash64("before", "match", F.lit(1)), F.lit(2))
+    voted = checkpoint(candidates.select("family", *FEATURES, _votes().alias("label"), half.alias("half")))
+    if voted.select("half", "label").distinct().count() < 4:
         return None, {}
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5).fit(
-        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(voted.filter("fold > 0")))
-    scored = _scored(voted.filter("fold = 0"), model).groupBy("family", F.floor(F.col("score") * 50).alias("bin")).agg(
+    judged = [_scored(voted.filter(F.col("half") == h), _fit(voted.filter(F.col("half") != h))) for h in (0, 1)]
+    scored = judged[0].unionByName(judged[1]).groupBy("family", F.floor(F.col("score") * 50).alias("bin")).agg(
         F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
     above = Window.partitionBy("family").orderBy(F.desc("bin"))
     rows = (scored.withColumn("precision", F.sum("right").over(above) / F.sum("all").over(above))
             .filter(F.col("precision") >= PRECISION).groupBy("family").agg((F.min("bin") / 50).alias("threshold")).collect())
-    return model, {r.family: max(r.threshold, 0.5) for r in rows}
+    return _fit(voted), {r.family: max(r.threshold, 0.5) for r in rows}
 
 
 def _scored(candidates: DataFrame, model: GBTClassificationModel) -> DataFrame:

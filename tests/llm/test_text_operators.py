@@ -180,6 +180,22 @@ def test_personal_data_learns_from_every_candidate(spark, monkeypatch):
     assert personal_data.fit_candidates(candidates) == (None, {}) and seen == [20_500]
 
 
+def test_every_candidate_counts_for_trees_and_thresholds(spark, monkeypatch):
+    """Each candidate is judged once, by trees that don't know it, and the final trees know all."""
+    known, judged = [], []
+    monkeypatch.setattr(personal_data, "_fit", lambda voted: known.append({r.size for r in voted.collect()}) or len(known) - 1)
+    monkeypatch.setattr(personal_data, "_scored", lambda voted, model: judged.append(
+        ({r.size for r in voted.collect()}, model)) or voted.withColumn("score", F.col("label") * 0.9))
+    values = [F.lit(1.0).alias(c) for c in personal_data.FEATURES if c != "size"]
+    candidates = spark.range(400).select(F.lit("email").alias("family"), (F.col("id") % 2 == 0).alias("base"), F.lit("").alias("before"),
+                                         F.col("id").cast("string").alias("match"), F.col("id").cast("double").alias("size"), *values)
+    monkeypatch.setattr(personal_data, "_votes", lambda: F.col("base").cast("double"))
+    model, thresholds = personal_data.fit_candidates(candidates)
+    everything = set(map(float, range(400)))
+    assert known[model] == everything == judged[0][0] | judged[1][0] and thresholds == {"email": 0.9}
+    assert all(not rows & known[by] for rows, by in judged)
+
+
 def test_personal_data_and_secrets(spark, nothing):
     """All addresses, numbers and secrets are made up."""
     text = "é mail a.b@c-d.example or +1 (509) 555-6973, card 4111 1111 1111 1111 at 10.0.0.7 not 999.1.1.1"
