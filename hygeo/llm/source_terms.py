@@ -24,7 +24,7 @@ from hygeo.session import broadcast_if_small, checkpoint, fresh_path, ship_packa
 from hygeo.sources.tables import read_table
 
 #: Bytes of text after which a block of documents ends.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Numbers in one table of shares (terms by sources) that a task compares.
 TABLE_CELLS = 1 << 22
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
