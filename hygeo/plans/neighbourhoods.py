@@ -15,7 +15,7 @@ from hygeo.operators.scoring import model_rules, site_band
 from hygeo.plans.catchment import chain_anchors
 from hygeo.plans.hexsites import cell_features, score_cells, snapped_cells
 from hygeo.schema import SPHERE_RADIUS_M
-from hygeo.session import checkpoint
+from hygeo.session import broadcast_if_small, checkpoint
 from hygeo.sources import tables
 
 LOW_RATING = 3
@@ -26,6 +26,8 @@ WIDER = 1.6
 #: The wider surroundings count as much as so many businesses of the narrower ones.
 SOURCE_WEIGHT = 10
 CELL_WEIGHT = 4
+#: Height of the cells in which chains meet, in radii. Higher cells copy fewer places and compare more.
+CELL_RADII = 2
 
 
 def site_store_gap(establishments: DataFrame, viewports: DataFrame, models: DataFrame, viewport: str = "whole_region",
@@ -84,23 +86,36 @@ def chain_neighbours(establishments: DataFrame, radius_m: float = 150.0, prefix:
     of chain_b nearby, near_b the reverse; affinity is the smaller of their shares of n_a and n_b.
     """
     chain = F.when(name_starts_with(F.col("business_name"), prefix), F.lit(prefix)).otherwise(_plain_name())
-    shops = establishments.select(chain.alias("chain"), F.col("pt.x").alias("lon"), F.col("pt.y").alias("lat")) \
-        .filter("chain <> '' and lon is not null and lat is not null")
-    chains = shops.groupBy("chain").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
     # Businesses of a chain at the same spot are one place.
-    places = checkpoint(shops.groupBy("chain", "lon", "lat").agg(F.count(F.lit(1)).alias("here")).join(chains, "chain"))
-    height = math.degrees(radius_m / SPHERE_RADIUS_M)
-    others = in_cells(places.select(F.col("chain").alias("other"), F.col("n").alias("other_n"), "lon", "lat"), height) \
+    spots = checkpoint(establishments.select(chain.alias("name"), F.col("pt.x").alias("lon"), F.col("pt.y").alias("lat"))
+                       .filter("name <> '' and lon is not null and lat is not null")
+                       .groupBy("name", "lon", "lat").agg(F.count(F.lit(1)).alias("here")))
+    chains = checkpoint(spots.groupBy("name").agg(F.sum("here").alias("n")).filter(F.col("n") >= least)
+                        .withColumn("chain", F.monotonically_increasing_id()))
+    places = checkpoint(spots.join(chains, "name").select("chain", "lon", "lat", "here"))
+    height = math.degrees(CELL_RADII * radius_m / SPHERE_RADIUS_M)
+    others = cells_in_reach(places.select(F.col("chain").alias("other"), "lon", "lat"), radius_m, height) \
         .withColumnsRenamed({"lon": "other_lon", "lat": "other_lat"})
-    close = haversine_m(F.col("lon"), F.col("lat"), F.col("other_lon"), F.col("other_lat")) <= radius_m
-    met = cells_in_reach(places, radius_m, height).join(others, ["row", "column"]).filter((F.col("chain") != F.col("other")) & close)
-    near = checkpoint(met.select("chain", "n", "other", "other_n", "lon", "lat", "here").distinct()
-                      .groupBy("chain", "n", "other", "other_n").agg(F.sum("here").alias("near")))
-    a = near.filter("chain < other").select(F.col("chain").alias("chain_a"), F.col("other").alias("chain_b"), F.col("n").alias("n_a"),
-                                            F.col("other_n").alias("n_b"), F.col("near").alias("near_a"))
-    b = near.filter("chain > other").select(F.col("other").alias("chain_a"), F.col("chain").alias("chain_b"), F.col("near").alias("near_b"))
-    return a.join(b, ["chain_a", "chain_b"]).select("chain_a", "chain_b", "n_a", "n_b", "near_a", "near_b", F.least(
-        F.col("near_a") / F.col("n_a"), F.col("near_b") / F.col("n_b")).alias("affinity"))
+    # The first test is cheaper and spares most of the second.
+    close = (F.abs(F.col("lat") - F.col("other_lat")) <= math.degrees(radius_m / SPHERE_RADIUS_M) * (1 + 1e-9) + 1e-12) & (
+        haversine_m(F.col("lon"), F.col("lat"), F.col("other_lon"), F.col("other_lat")) <= radius_m)
+    # A place meets all its neighbours in its own cell. With the cell among the keys they are told apart
+    # where they meet, and only counts of chains are shuffled.
+    met = in_cells(places, height).hint("shuffle_hash").join(others, ["row", "column"]).filter((F.col("chain") != F.col("other")) & close) \
+        .select("row", "column", "chain", "lon", "lat", "here", "other").distinct()
+    first = F.col("chain") < F.col("other")
+    near = met.groupBy(F.least("chain", "other").alias("one"), F.greatest("chain", "other").alias("two")).agg(
+        F.sum(F.when(first, F.col("here"))).alias("near_one"), F.sum(F.when(~first, F.col("here"))).alias("near_two"))
+    named = near
+    for side in ("one", "two"):
+        of = chains.select(F.col("chain").alias(side), F.struct("name", "n").alias(f"of_{side}"))
+        named = named.join(broadcast_if_small(of), side)
+    a, b = (F.struct(f"of_{side}.name", f"of_{side}.n", F.col(f"near_{side}").alias("near")) for side in ("one", "two"))
+    pairs = named.filter("near_one > 0 and near_two > 0").select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return pairs.select(
+        F.col("a.name").alias("chain_a"), F.col("b.name").alias("chain_b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"),
+        F.col("a.near").alias("near_a"), F.col("b.near").alias("near_b"),
+        F.least(F.col("a.near") / F.col("a.n"), F.col("b.near") / F.col("b.n")).alias("affinity"))
 
 
 def duplicate_businesses(establishments: DataFrame, radius_m: float = 50.0) -> DataFrame:

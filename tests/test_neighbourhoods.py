@@ -110,6 +110,14 @@ def test_chain_neighbours(spark):
     assert got == want and ("east", "west") in want and len(want) == 4
 
 
+def test_chain_neighbours_shuffles_counts_not_pairs(spark, sf0001, monkeypatch, capsys):
+    keep = near.checkpoint
+    monkeypatch.setattr(near, "checkpoint", lambda df: (df.explain(), keep(df))[1])
+    near.chain_neighbours(tables.establishments(spark, sf0001)).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not [line for line in shuffled if "other#" in line and "lon#" in line]
+
+
 def test_low_rating_excess(spark, sf0001):
     est, vps = tables.establishments(spark, sf0001), tables.viewports(spark, sf0001)
     crowded = est.unionByName(est).unionByName(est)  # three times as many, so that some cells are busy
